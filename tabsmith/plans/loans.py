@@ -297,10 +297,11 @@ def validate_loan_requests(requests: DataFrame, maps: DataFrame,
 
 
 def score_features(features: DataFrame, fitted: LoanRiskModel, keep: list[str]) -> DataFrame:
-    margin = fitted.margin()
-    p = sigmoid(margin)
-    pred = predict(margin)
-    return features.select(
+    staged = features.select(*keep, fitted.margin().alias("_margin")).withColumn(
+        "_p", sigmoid(F.col("_margin")))
+    p = F.col("_p")
+    pred = predict(F.col("_margin"))
+    return staged.select(
         *keep, p.alias("p_default"), (F.lit(1.0) - p).alias("p_safe"),
         pred.alias("prediction"),
         label_prediction(pred, HIGH_RISK_LABEL, LOW_RISK_LABEL).alias("label"),

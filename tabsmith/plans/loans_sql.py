@@ -171,5 +171,6 @@ checked AS (
   FROM {_REQUESTS} r
   LEFT JOIN (SELECT * FROM maps WHERE level = 'STATE') sm ON r.STATE = sm.key
   LEFT JOIN (SELECT * FROM maps WHERE level = 'CITY') cm ON r.CITY = cm.key)
-SELECT request_id, submitted_at, errors, len(errors) = 0 AS valid FROM checked
+SELECT request_id, timezone('UTC', submitted_at) AS submitted_at, errors,
+       len(errors) = 0 AS valid FROM checked
 """

@@ -164,25 +164,36 @@ def fit_survival_state(df: DataFrame) -> SurvivalState:
     return SurvivalState(med, mode, tuple(ports), tuple(titles))
 
 
+def with_base_columns(df: DataFrame, state: SurvivalState) -> DataFrame:
+    """Add the values several features share: filled age, family size, title, port.
+
+    Computing them in their own projection keeps each regular expression and lookup
+    evaluated once per row, however many dummies read it.
+    """
+    return df.withColumns({
+        "_age": F.coalesce(F.col("Age"), state.median_age()),
+        "_size": family_size(F.col("SibSp"), F.col("Parch")),
+        "_title": group_title(extract_title(F.col("Name"))),
+        "_port": state.filled_port(),
+    })
+
+
 def feature_columns(state: SurvivalState) -> dict[str, Column]:
-    """Every model feature as a Column of a raw passenger or request row."""
-    age = F.coalesce(F.col("Age"), state.median_age())
-    size = family_size(F.col("SibSp"), F.col("Parch"))
-    title = group_title(extract_title(F.col("Name")))
-    cols = {"Pclass": F.col("Pclass"), "Sex": sex_code(F.col("Sex")), "Age": age,
+    """Every model feature as a Column of a row prepared by :func:`with_base_columns`."""
+    cols = {"Pclass": F.col("Pclass"), "Sex": sex_code(F.col("Sex")), "Age": F.col("_age"),
             "SibSp": F.col("SibSp"), "Parch": F.col("Parch"), "Fare": F.col("Fare")}
-    cols.update(family_columns(size, F.col("Fare")))
-    cols.update(dict(state.dummy_pairs(state.filled_port(), title)))
+    cols.update(family_columns(F.col("_size"), F.col("Fare")))
+    cols.update(dict(state.dummy_pairs(F.col("_port"), F.col("_title"))))
     return cols
 
 
 def passenger_features(df: DataFrame, state: SurvivalState) -> DataFrame:
     """One row per input row: the numeric features with the dummies as a map."""
     cols = feature_columns(state)
-    dummies = state.dummy_pairs(state.filled_port(), group_title(extract_title(F.col("Name"))))
+    dummies = state.dummy_pairs(F.col("_port"), F.col("_title"))
     dummy_map = (F.create_map(*[x for name, c in dummies for x in (F.lit(name), c)])
                  if dummies else F.create_map().cast("map<string,int>"))
-    return df.select(
+    return with_base_columns(df, state).select(
         "PassengerId", "Survived", "Pclass", cols["Sex"].alias("Sex"), cols["Age"].alias("Age"),
         "SibSp", "Parch", "Fare", cols["FamilySize"].alias("FamilySize"),
         cols["IsAlone"].alias("IsAlone"), cols["FarePerPerson"].alias("FarePerPerson"),
@@ -202,8 +213,8 @@ def input_columns(state: SurvivalState) -> list[str]:
 def model_inputs(df: DataFrame, state: SurvivalState, keep: list[str]) -> DataFrame:
     """``keep`` plus every feature as its own column (see :func:`input_columns`)."""
     cols = feature_columns(state)
-    return df.select(*keep, *[cols[n].alias(x)
-                              for n, x in zip(state.feature_names(), input_columns(state))])
+    return with_base_columns(df, state).select(
+        *keep, *[cols[n].alias(x) for n, x in zip(state.feature_names(), input_columns(state))])
 
 
 def complete_rows(state: SurvivalState) -> Column:
@@ -231,8 +242,12 @@ class SurvivalModel:
         state = SurvivalState.from_json(spark.read.parquet(f"{path}/state").first()["state"])
         return cls(state, model)
 
-    def margin(self) -> Column:
-        return self.model.margin(feature_columns(self.state))
+    def margin_of(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """``keep`` plus ``_margin`` for raw passenger or request rows."""
+        flat = model_inputs(df, self.state, keep)
+        names = dict(zip(self.state.feature_names(),
+                         [F.col(x) for x in input_columns(self.state)]))
+        return flat.select(*keep, self.model.margin(names).alias("_margin"))
 
 
 def train_survival(flat_train: DataFrame, state: SurvivalState, C: float = 1.0) -> LogisticModel:
@@ -275,10 +290,11 @@ def validate_survival_requests(requests: DataFrame) -> DataFrame:
 
 def score_rows(df: DataFrame, fitted: SurvivalModel, keep: list[str]) -> DataFrame:
     """Probability, prediction, label and text for every row of ``df``."""
-    margin = fitted.margin()
-    p = sigmoid(margin)
-    pred = predict(margin)
-    return df.select(*keep, p.alias("probability"), pred.alias("prediction"),
+    margins = fitted.margin_of(df, keep)
+    p = F.col("_p")
+    pred = predict(F.col("_margin"))
+    return margins.withColumn("_p", sigmoid(F.col("_margin"))).select(
+        *keep, p.alias("probability"), pred.alias("prediction"),
                      label_prediction(pred, SURVIVED_LABEL, DIED_LABEL).alias("label"),
                      format_percent(p).alias("probability_text"))
 

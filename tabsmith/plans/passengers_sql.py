@@ -156,7 +156,8 @@ _REQUEST_CHECKS = {
 VALIDATE_SURVIVAL_REQUESTS_SQL = f"""
 WITH r AS (SELECT DISTINCT * FROM survival_requests),
 c AS (SELECT request_id, submitted_at, {_errors(_REQUEST_CHECKS)} AS errors FROM r)
-SELECT request_id, submitted_at, errors, len(errors) = 0 AS valid FROM c
+SELECT request_id, timezone('UTC', submitted_at) AS submitted_at, errors,
+       len(errors) = 0 AS valid FROM c
 """
 
 SURVIVAL_RATE_BY_CLASS_SEX_SQL = f"""
