@@ -9,11 +9,13 @@ Why Newton rather than MLlib's L-BFGS: the optimum must be reached to about 1e-6
 each coefficient, and L-BFGS stops on a relative change of the objective, which on
 unscaled inputs (incomes in the millions) leaves some coefficients about 1e-4 away.
 Newton's method converges quadratically; with a handful of features it needs about
-ten passes over the data. Each pass is one DataFrame aggregate computing the loss, the
-gradient and the upper triangle of the Hessian (``p (p + 1) / 2`` sums), with partial
-aggregation on every executor, so only ``O(p^2)`` numbers reach the Spark driver per
-pass; the ``p x p`` solve happens there. Features are divided by their largest
-absolute value inside the pass so the Hessian stays well conditioned.
+ten passes over the data. In each pass every partition computes its share of the loss,
+gradient and Hessian with NumPy over Arrow batches (``mapInPandas``), and Spark sums the
+``p^2`` per-partition values position by position, so only ``O(p^2)`` numbers reach the
+Spark driver per pass and the ``p x p`` solve happens there. The pass's plan stays small
+whatever the coefficients, so repeated passes cost no planning or code generation.
+Features are divided by their largest absolute value first, so the Hessian stays well
+conditioned; the training rows are persisted for the duration of the fit.
 
 Scoring never needs the solver: the fitted weights become one arithmetic Column, so
 scoring is a map-only projection inside whole-stage code generation.
@@ -25,6 +27,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,34 +80,48 @@ def _softplus(m: Column) -> Column:
     return F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m)))
 
 
+def _partition_stats(v: np.ndarray, p: int):
+    """Per partition: loss, gradient and Hessian of the unpenalised scaled problem.
+
+    Runs on Arrow batches with NumPy and yields one row per partition, so the pass
+    ships only ``O(p^2)`` numbers per partition to the aggregate.
+    """
+    def stats(batches):
+        loss, grad, hess = 0.0, np.zeros(p), np.zeros((p, p))
+        for pdf in batches:
+            z = np.stack(pdf["z"].to_numpy())
+            y = pdf["_y"].to_numpy(dtype=float)
+            w = pdf["_w"].to_numpy(dtype=float)
+            m = z @ v
+            prob = 0.5 * (1.0 + np.tanh(0.5 * m))
+            loss += float(np.sum(w * (np.logaddexp(0.0, m) - y * m)))
+            grad += z.T @ (w * (prob - y))
+            hess += (z * (w * prob * (1.0 - prob))[:, None]).T @ z
+        yield pd.DataFrame({"stats": [np.concatenate([[loss], grad, hess.ravel()]).tolist()]})
+    return stats
+
+
 class _Pass:
-    """Loss, gradient and Hessian of the scaled problem in one aggregate."""
+    """Loss, gradient and Hessian over all rows: partial sums per partition, then a
+    position-wise sum of the small per-partition vectors."""
 
     def __init__(self, data: DataFrame, p: int):
         self.data, self.p = data, p
 
     def __call__(self, v: np.ndarray, C: float):
-        z = [F.col(f"z{j}") for j in range(self.p)]
-        m = F.lit(0.0)
-        for j in range(self.p):
-            m = m + F.lit(float(v[j])) * z[j]
-        scored = self.data.select(*z, "_y", "_w", m.alias("_m")).select(
-            *z, "_y", "_w", "_m", sigmoid(F.col("_m")).alias("_p"))
-        r = F.col("_w") * (F.col("_p") - F.col("_y"))
-        q = F.col("_w") * F.col("_p") * (F.lit(1.0) - F.col("_p"))
-        aggs = [F.sum(F.col("_w") * (_softplus(F.col("_m")) - F.col("_y") * F.col("_m")))]
-        aggs += [F.sum(r * z[j]) for j in range(self.p)]
-        aggs += [F.sum(q * z[i] * z[j]) for i in range(self.p) for j in range(i, self.p)]
-        row = scored.agg(*aggs).first()
-        vals = np.array([0.0 if x is None else float(x) for x in row])
+        partial = self.data.mapInPandas(_partition_stats(v, self.p), "stats array<double>")
+        summed = (partial.select(F.posexplode("stats").alias("i", "x"))
+                  .groupBy("i").agg(F.sum("x").alias("x")).collect())
+        vals = np.zeros(1 + self.p + self.p * self.p)
+        for row in summed:
+            vals[row["i"]] = row["x"]
         loss, grad = C * vals[0], C * vals[1:1 + self.p]
-        hess = np.zeros((self.p, self.p))
-        k = 1 + self.p
-        for i in range(self.p):
-            for j in range(i, self.p):
-                hess[i, j] = hess[j, i] = C * vals[k]
-                k += 1
-        return loss, grad, hess
+        hess = C * vals[1 + self.p:].reshape(self.p, self.p)
+        return loss, grad, 0.5 * (hess + hess.T)
+
+
+def spark_parallelism(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
 
 
 def fit_logistic(df: DataFrame, features: Sequence[str], label: str, C: float = 1.0,
@@ -125,8 +142,12 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, C: float =
     if not stats["n"]:
         raise ValueError("no training rows")
     scale = np.array([float(stats[f"s{j}"] or 0.0) or 1.0 for j in range(len(features))] + [1.0])
-    data = base.select(*[(F.col(c) / F.lit(scale[j])).alias(f"z{j}") for j, c in enumerate(features)],
-                       F.lit(1.0).alias(f"z{len(features)}"), "_y", "_w")
+    data = base.select(
+        F.array(*[(F.col(c) / F.lit(scale[j])) for j, c in enumerate(features)], F.lit(1.0))
+        .alias("z"), "_y", "_w")
+    spread = spark_parallelism(df)
+    if data.rdd.getNumPartitions() < spread:
+        data = data.repartition(spread)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         evaluate = _Pass(data, p)

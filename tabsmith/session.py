@@ -19,6 +19,12 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Reading a table partitioned by day lists one folder per day; a bounded number of
+    # listing tasks keeps that cheap without listing everything on the Spark driver.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Streaming deduplication keeps every seen request id; RocksDB keeps that state off-heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
