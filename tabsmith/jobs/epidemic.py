@@ -101,3 +101,12 @@ def fatality_ratio_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "vaccination_reports")
     return plan.rollup_reconciliation(plan.clean_vaccination_feed(raw, keep_rollup=True))
+
+
+def testing_vaccination_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest samples, doses and individuals per region side by side, most tested first."""
+    testing = plan.clean_testing_feed(read_table(spark, data_dir, "testing_reports"),
+                                      fill_missing=False)
+    vaccination = plan.clean_vaccination_feed(
+        read_table(spark, data_dir, "vaccination_reports"), fill_missing=False)
+    return plan.testing_vaccination_summary(testing, vaccination)

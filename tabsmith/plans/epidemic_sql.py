@@ -229,3 +229,12 @@ WITH r AS (SELECT State, Date, Confirmed, Cured, Deaths,
            FROM ({CLEAN_CASES_SQL}) c WHERE State IS NOT NULL AND Date IS NOT NULL)
 SELECT State, Date, Confirmed, Cured, Deaths FROM r WHERE rn = 1
 """
+
+TESTING_VACCINATION_SUMMARY_SQL = f"""
+SELECT coalesce(t.State, v.State) AS State,
+       coalesce(t.latest_samples, 0) AS "Latest Total Samples Tested",
+       coalesce(v.latest_doses, 0) AS "Latest Total Doses Administered",
+       coalesce(v.latest_individuals, 0) AS "Latest Total Individuals Vaccinated"
+FROM ({LATEST_TESTING_PER_REGION_SQL}) t
+FULL OUTER JOIN ({LATEST_VACCINATION_PER_REGION_SQL}) v ON t.State = v.State
+"""

@@ -24,6 +24,7 @@ CASES = [
     (jobs.national_daily_totals, sql.NATIONAL_DAILY_TOTALS_SQL),
     (jobs.fatality_ratio_by_region, sql.FATALITY_RATIO_BY_REGION_SQL),
     (jobs.rollup_reconciliation, sql.ROLLUP_RECONCILIATION_SQL),
+    (jobs.testing_vaccination_summary, sql.TESTING_VACCINATION_SUMMARY_SQL),
 ]
 
 
