@@ -105,17 +105,20 @@ def clean_feed(raw: DataFrame, fill_missing: bool = True) -> DataFrame:
 
 
 def write_feed(df: DataFrame, path: str, partition_by_date: bool = False,
-               files_per_date: int = 1) -> None:
+               files_per_date: int = 1, tasks: int | None = None) -> None:
     """Write a cleaned feed as Parquet.
 
     Partitioning by Date lets date filters prune whole folders. Rows are first
-    shuffled on (Date, salt) so each date is written by ``files_per_date`` tasks: one
-    file per date for small feeds, and a day of a very large feed is split over many
-    files instead of landing in one task.
+    shuffled on (Date, salt) into ``tasks`` partitions (default: the cluster's default
+    parallelism), so each date is written by ``files_per_date`` tasks: one file per
+    date for small feeds, while a day of a very large feed is split over many files
+    instead of landing in one task. The explicit partition count keeps adaptive
+    execution from merging everything into one writer.
     """
     if partition_by_date:
+        tasks = tasks or df.sparkSession.sparkContext.defaultParallelism
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_date))
-        df = df.repartition(F.col("Date"), salt)
+        df = df.repartition(tasks, F.col("Date"), salt)
         df.write.mode("errorifexists").partitionBy("Date").parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
