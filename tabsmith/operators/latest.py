@@ -1,8 +1,13 @@
-"""Latest values per key without sorting the table.
+"""Latest values per key without a global sort or a window.
 
-Both operators are one hash aggregate over ``max(struct(...))``: the partial aggregate
-runs map-side, so a key holding a large share of the rows is reduced before the
-shuffle and never gathered into one task.
+Both operators aggregate with a map-side partial step, so a key holding a large share
+of the rows is reduced where it is read and never gathered into one task:
+
+* :func:`latest_non_null` uses two hash aggregates with fixed-width buffers: the
+  largest value per (key, date), then ``max_by`` per key over that small table;
+* :func:`latest_row_per_key` needs a lexicographic tie-break over several columns,
+  so it takes ``max(struct(...))``; struct buffers make Spark use its sort-based
+  aggregate, which still combines per task before the shuffle.
 """
 
 from __future__ import annotations
@@ -33,16 +38,14 @@ def latest_non_null(df: DataFrame, key: str, date: str,
 
     ``columns`` maps a source column to ``(date_alias, value_alias)``. Ties on the date
     take the largest value. A column never known for a key gives nulls; later rows with
-    a null value never hide an earlier known one. Rows with a null key are ignored.
+    a null value never hide an earlier known one. Rows with a null key or date are
+    ignored.
     """
+    per_day = (df.where(F.col(key).isNotNull() & F.col(date).isNotNull())
+               .groupBy(key, date).agg(*[F.max(c).alias(f"_{i}") for i, c in enumerate(columns)]))
     aggs = []
-    for col, (date_alias, _) in columns.items():
-        known = F.when(F.col(col).isNotNull() & F.col(date).isNotNull(),
-                       F.struct(F.col(date).alias("d"), F.col(col).alias("v")))
-        aggs.append(F.max(known).alias(f"_{date_alias}"))
-    out = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-    cols = [F.col(key)]
-    for _, (date_alias, value_alias) in columns.items():
-        cols += [F.col(f"_{date_alias}.d").alias(date_alias),
-                 F.col(f"_{date_alias}.v").alias(value_alias)]
-    return out.select(*cols)
+    for i, (date_alias, value_alias) in enumerate(columns.values()):
+        known_date = F.when(F.col(f"_{i}").isNotNull(), F.col(date))
+        aggs += [F.max(known_date).alias(date_alias),
+                 F.max_by(F.col(f"_{i}"), known_date).alias(value_alias)]
+    return per_day.groupBy(key).agg(*aggs)

@@ -9,8 +9,9 @@ reads cleaned rows.
 Design notes for scale:
 
 * cleaning is a single projection and filter (one map-only stage, whole-stage codegen);
-* per-region "latest" reports are one hash aggregate of ``max(struct(...))`` with a
-  map-side partial aggregate, so a region with a large share of rows is pre-reduced;
+* per-region "latest" reports aggregate with a map-side partial step (see
+  :mod:`tabsmith.operators.latest`), so a region with a large share of rows is
+  pre-reduced where it is read;
 * per-day reports first reduce to one row per (region, day), which is bounded by
   regions x days, before any window runs;
 * the one-row national figures are computed by reducing to one row per date and then
