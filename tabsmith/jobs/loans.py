@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.operators.split import stratified_split
 from tabsmith.plans import loans as plan
-from tabsmith.session import fresh_path
+from tabsmith.session import fresh_path, materialize
 from tabsmith.sources.readers import read_table
 
 APPLICANT_COLUMNS = ["Id", "Income", "Age", "Experience", "Married_Single", "House_Ownership",
@@ -37,11 +37,9 @@ class LoanTraining:
 
 
 def split_applicants(spark: SparkSession, data_dir: str) -> LoanTraining:
-    """Split and checkpoint the applicants (the split is read by every later step)."""
+    """Split the applicants and write the split (every later step reads it)."""
     applicants = read_table(spark, data_dir, "applicants")
-    fresh_path(spark, "checkpoints", "split")  # makes sure the checkpoint folder is set
-    split = stratified_split(applicants, "Risk_Flag", "Id").checkpoint()
-    return LoanTraining(split)
+    return LoanTraining(materialize(stratified_split(applicants, "Risk_Flag", "Id"), "split"))
 
 
 def fit_maps(spark: SparkSession, training: LoanTraining) -> tuple[DataFrame, int]:

@@ -12,7 +12,7 @@ from tabsmith.operators.impute import mode_value
 from tabsmith.operators.lookups import attach_scalar, checked_broadcast
 from tabsmith.operators.split import stratified_split
 from tabsmith.plans import passengers as plan
-from tabsmith.session import fresh_path
+from tabsmith.session import fresh_path, materialize
 from tabsmith.sources.readers import read_table
 
 
@@ -47,8 +47,7 @@ def fit_survival_model(spark: SparkSession, data_dir: str) -> SurvivalTraining:
     labelled = _labelled(spark, data_dir)
     state = plan.fit_survival_state(labelled)
     flat = plan.model_inputs(labelled, state, ["PassengerId", "Survived"])
-    fresh_path(spark, "checkpoints", "split")
-    split = stratified_split(flat, "Survived", "PassengerId").checkpoint()
+    split = materialize(stratified_split(flat, "Survived", "PassengerId"), "survival_split")
     train = split.where((F.col("split") == "train") & plan.complete_rows(state))
     model = plan.train_survival(train, state)
     path = fresh_path(spark, "fitted", "survival_model")

@@ -137,18 +137,19 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, C: float =
     base = df.select(*[F.col(c).cast("double").alias(c) for c in features],
                      F.col(label).cast("double").alias("_y"),
                      (F.col(weight_col).cast("double") if weight_col else F.lit(1.0)).alias("_w"))
+    spread = spark_parallelism(df)
+    if base.rdd.getNumPartitions() < spread:
+        base = base.repartition(spread)
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
     stats = base.agg(F.sum("_w").alias("n"),
                      *[F.max(F.abs(F.col(c))).alias(f"s{j}") for j, c in enumerate(features)]).first()
     if not stats["n"]:
+        base.unpersist()
         raise ValueError("no training rows")
     scale = np.array([float(stats[f"s{j}"] or 0.0) or 1.0 for j in range(len(features))] + [1.0])
     data = base.select(
         F.array(*[(F.col(c) / F.lit(scale[j])) for j, c in enumerate(features)], F.lit(1.0))
         .alias("z"), "_y", "_w")
-    spread = spark_parallelism(df)
-    if data.rdd.getNumPartitions() < spread:
-        data = data.repartition(spread)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         evaluate = _Pass(data, p)
         pen = np.ones(p)
@@ -177,6 +178,6 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, C: float =
             if np.max(np.abs(t * step) * (1.0 / scale)) <= tol * max(1.0, np.max(np.abs(v / scale))):
                 break
     finally:
-        data.unpersist()
+        base.unpersist()
     w = v / scale
     return LogisticModel(tuple(features), tuple(float(x) for x in w[:-1]), float(w[-1]))

@@ -29,9 +29,8 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 BUCKET_DIGITS = 4
 EMIT_CHUNK = 1 << 16
@@ -65,7 +64,6 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float =
 
     ``label`` must be non-null. Rows with equal ``id_col`` must be identical.
     """
-    spark = df.sparkSession
     columns = df.columns
     keyed = (df.withColumn("_h", split_hash(id_col, seed))
              .withColumn("_b", F.substring("_h", 1, BUCKET_DIGITS)))
@@ -79,12 +77,11 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float =
         raise ValueError(f"{label!r} has nulls; filter them before splitting")
     quotas = class_quotas({r[label]: r["_n"] for r in per_class}, test_size)
     label_type = df.schema[label].dataType
-    quota_df = spark.createDataFrame(
-        [(k, v) for k, v in quotas.items()],
-        T.StructType([T.StructField(label, label_type), T.StructField("_quota", T.LongType())]))
+    quota_of = F.create_map(*[x for k, v in quotas.items()
+                              for x in (F.lit(k).cast(label_type), F.lit(v).cast("long"))])
 
     w = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (counts.join(quota_df, label)
+    buckets = (counts.withColumn("_quota", quota_of[F.col(label)])
                .withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
                .select(label, "_b", "_before", "_quota",
                        F.when(F.col("_before") + F.col("_n") <= F.col("_quota"), F.lit("train"))

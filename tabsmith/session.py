@@ -71,3 +71,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, kind: str, name: str) -> str:
     """A new, unused location under the shared folder, e.g. ``<dir>/tables/<name>-<id>``."""
     return f"{shared_dir(spark)}/tabsmith/{kind}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
+
+    This cuts the lineage (later stages and retries start from the table, not from the
+    inputs) and, unlike ``Dataset.checkpoint``, computes ``df`` exactly once and stores
+    it in a columnar, compressed form that later scans can prune.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, "tables", name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
