@@ -226,3 +226,18 @@ def loan_request_risk_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.avg("p_default").alias("mean_p_default"),
         F.avg(F.col("prediction").cast("double")).alias("high_risk_share"))
+
+
+def loan_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and false positives and negatives of the loan model on held-out applicants.
+
+    Accuracy alone hides how few defaults the model flags; these counts show it.
+    """
+    scored = _holdout(fit_loan_model(spark, data_dir))
+    actual, pred = F.col("Risk_Flag") == 1, F.col("_pred") == 1
+    return scored.agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count(F.when(actual & pred, 1)).alias("true_positives"),
+        F.count(F.when(~actual & pred, 1)).alias("false_positives"),
+        F.count(F.when(~actual & ~pred, 1)).alias("true_negatives"),
+        F.count(F.when(actual & ~pred, 1)).alias("false_negatives"))

@@ -124,3 +124,13 @@ def test_holdout_reports_exact_counts(spark, small_dir):
 def test_coefficient_table_round_trips(spark):
     model = LogisticModel(("a", "b"), (0.5, -1.25), 2.0)
     assert LogisticModel.from_rows(model.to_frame(spark).collect()) == model
+
+
+def test_confusion_counts_agree_with_accuracy(spark, small_dir):
+    acc = loan_jobs.loan_holdout_accuracy(spark, small_dir).first()
+    conf = loan_jobs.loan_holdout_confusion(spark, small_dir).first()
+    assert conf.n_test == acc.n_test
+    assert (conf.true_positives + conf.false_positives + conf.true_negatives
+            + conf.false_negatives) == conf.n_test
+    assert conf.true_positives + conf.false_positives == acc.positives_predicted
+    assert (conf.true_positives + conf.true_negatives) / conf.n_test == pytest.approx(acc.accuracy)
