@@ -272,13 +272,11 @@ class LoanRiskModel:
         return self.model.margin({g: F.col("prof_groups")[g] for g in OTHER_GROUPS})
 
 
-def validate_loan_requests(requests: DataFrame, maps: DataFrame,
-                           map_rows: int | None = None) -> DataFrame:
-    """Requests with ``errors`` (sorted failing fields) and ``valid``.
+def request_errors() -> Column:
+    """Sorted failing fields of a request already joined to its rates (``attach_rates``).
 
     STATE and CITY must be keys of their fitted maps; other fields follow the form.
     """
-    rated = attach_rates(requests, maps, map_rows)
     checks = {}
     for name, (lo, hi) in NUMERIC_RULES.items():
         ok = F.col(name).isNotNull()
@@ -291,8 +289,14 @@ def validate_loan_requests(requests: DataFrame, maps: DataFrame,
         checks[name] = ~F.coalesce(F.col(name).isin(*values), F.lit(False))
     checks["STATE"] = F.col("_state_rate").isNull()
     checks["CITY"] = F.col("_city_rate").isNull()
-    errors = errors_column(checks)
-    return rated.withColumn("errors", errors).withColumn(
+    return errors_column(checks)
+
+
+def validate_loan_requests(requests: DataFrame, maps: DataFrame,
+                           map_rows: int | None = None) -> DataFrame:
+    """Requests with ``errors`` (sorted failing fields) and ``valid``."""
+    rated = attach_rates(requests, maps, map_rows)
+    return rated.withColumn("errors", request_errors()).withColumn(
         "valid", F.size("errors") == 0).drop("_state_rate", "_city_rate")
 
 
@@ -311,9 +315,14 @@ def score_features(features: DataFrame, fitted: LoanRiskModel, keep: list[str])
 
 def score_loan_requests(requests: DataFrame, fitted: LoanRiskModel,
                         keep: tuple[str, ...] = ()) -> DataFrame:
-    """Scores for the valid rows of already-deduplicated ``requests``."""
-    checked = validate_loan_requests(requests, fitted.maps, fitted.map_rows)
-    valid = checked.where("valid")
-    feats = applicant_features(valid, fitted.maps, "scoring", ["request_id", *keep],
-                               fitted.map_rows)
+    """Scores for the valid rows of already-deduplicated ``requests``.
+
+    A valid request has both places in the maps, so the rates joined for validation are
+    its scores and no fallback is needed: one pass of two broadcast lookups, then a
+    projection.
+    """
+    rated = attach_rates(requests, fitted.maps, fitted.map_rows)
+    valid = rated.where(F.size(request_errors()) == 0).withColumnsRenamed(
+        {"_state_rate": "state_score", "_city_rate": "city_score"})
+    feats = encode_applicants(valid, ["request_id", *keep])
     return score_features(feats, fitted, ["request_id", *keep])
