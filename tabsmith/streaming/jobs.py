@@ -19,7 +19,9 @@ keeping every seen id in the state store (use the RocksDB state store provider,
 ``spark.sql.shuffle.partitions`` tasks). Late requests are never dropped.
 
 Each ``run_*`` function processes everything available (``availableNow`` trigger) and
-returns; call it again with the same paths to pick up new files.
+returns; call it again with the same paths to pick up new files. The scoring streams
+also have ``start_*`` forms that take any trigger and return the running query, for
+continuous operation.
 """
 
 from __future__ import annotations
@@ -207,13 +209,17 @@ LOAN_SCORE_SCHEMA = T.StructType([
     T.StructField("safe_text", T.StringType())])
 
 
-def run_survival_scoring(spark: SparkSession, data_dir: str, fitted: passengers.SurvivalModel,
-                         output: str, quarantine: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score passenger requests as they arrive against a model fitted beforehand.
+def start_survival_scoring(spark: SparkSession, data_dir: str,
+                           fitted: passengers.SurvivalModel, output: str, quarantine: str,
+                           checkpoint: str, trigger: dict | None = None,
+                           max_files_per_trigger: int | None = None):
+    """Start scoring passenger requests as they arrive; returns the running query.
 
-    Valid requests are scored into ``output``; invalid ones go to ``quarantine`` with
-    their errors. Scores use literal coefficients, so each micro-batch is map-only.
+    ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
+    ``{"processingTime": "1 minute"}``); by default everything available is processed
+    and the query stops. Valid requests are scored into ``output``; invalid ones go to
+    ``quarantine`` with their errors. Scores use literal coefficients, so each
+    micro-batch is map-only.
     """
     def scores(b):
         return passengers.score_survival_requests(b, fitted)
@@ -222,21 +228,29 @@ def run_survival_scoring(spark: SparkSession, data_dir: str, fitted: passengers.
         return passengers.validate_survival_requests(b).where(~F.col("valid")).select(
             "request_id", "submitted_at", "errors")
 
-    query = (request_stream(spark, data_dir, "survival_requests", max_files_per_trigger)
-             .writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(_batch_writer({output: scores, quarantine: rejected}))
-             .trigger(availableNow=True).start())
-    _await(query)
+    return (request_stream(spark, data_dir, "survival_requests", max_files_per_trigger)
+            .writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(_batch_writer({output: scores, quarantine: rejected}))
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def run_survival_scoring(spark: SparkSession, data_dir: str, fitted: passengers.SurvivalModel,
+                         output: str, quarantine: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score every available passenger request, stop, and return all scores so far."""
+    _await(start_survival_scoring(spark, data_dir, fitted, output, quarantine, checkpoint,
+                                  max_files_per_trigger=max_files_per_trigger))
     return read_batches(spark, output, SURVIVAL_SCORE_SCHEMA).drop("batch")
 
 
-def run_loan_scoring(spark: SparkSession, data_dir: str, fitted: loans.LoanRiskModel,
-                     output: str, quarantine: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score loan requests as they arrive against fitted maps and weights.
+def start_loan_scoring(spark: SparkSession, data_dir: str, fitted: loans.LoanRiskModel,
+                       output: str, quarantine: str, checkpoint: str,
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """Start scoring loan requests as they arrive; returns the running query.
 
     The maps are a static table joined into each micro-batch (broadcast after a size
-    check); invalid requests go to ``quarantine`` with their errors.
+    check); invalid requests go to ``quarantine`` with their errors. ``trigger`` as in
+    :func:`start_survival_scoring`.
     """
     def scores(b):
         return loans.score_loan_requests(b, fitted)
@@ -245,9 +259,16 @@ def run_loan_scoring(spark: SparkSession, data_dir: str, fitted: loans.LoanRiskM
         return loans.validate_loan_requests(b, fitted.maps, fitted.map_rows).where(
             ~F.col("valid")).select("request_id", "submitted_at", "errors")
 
-    query = (request_stream(spark, data_dir, "loan_requests", max_files_per_trigger)
-             .writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(_batch_writer({output: scores, quarantine: rejected}))
-             .trigger(availableNow=True).start())
-    _await(query)
+    return (request_stream(spark, data_dir, "loan_requests", max_files_per_trigger)
+            .writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(_batch_writer({output: scores, quarantine: rejected}))
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def run_loan_scoring(spark: SparkSession, data_dir: str, fitted: loans.LoanRiskModel,
+                     output: str, quarantine: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score every available loan request, stop, and return all scores so far."""
+    _await(start_loan_scoring(spark, data_dir, fitted, output, quarantine, checkpoint,
+                              max_files_per_trigger=max_files_per_trigger))
     return read_batches(spark, output, LOAN_SCORE_SCHEMA).drop("batch")

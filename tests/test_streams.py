@@ -93,3 +93,22 @@ def test_loan_scores_stream_equals_batch(spark, odd_dir, run_dir):
     assert final.select("request_id").distinct().count() == final.count()
     invalid = loans.validate_loan_requests(requests, fitted.maps).where("NOT valid").count()
     assert spark.read.parquet(quarantine).count() == invalid
+
+
+def test_continuous_scoring_matches_batch(spark, small_dir, run_dir):
+    from tabsmith.jobs import passengers as passenger_jobs
+    from tabsmith.plans import passengers
+
+    fitted = passenger_jobs.fit_survival_model(spark, small_dir).fitted
+    feed = run_dir / "feed"
+    out, quarantine, ck = str(run_dir / "out"), str(run_dir / "q"), str(run_dir / "ck")
+    write_chunks(small_dir, "survival_requests", feed, range(0, 4))
+    query = streams.start_survival_scoring(spark, str(feed), fitted, out, quarantine, ck,
+                                           trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = streams.read_batches(spark, out, streams.SURVIVAL_SCORE_SCHEMA).drop("batch")
+    requests = read_table(spark, small_dir, "survival_requests").dropDuplicates(["request_id"])
+    assert rows(got) == rows(passengers.score_survival_requests(requests, fitted))
