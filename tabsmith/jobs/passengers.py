@@ -197,3 +197,22 @@ def approx_age_median_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.groupBy("Sex", "Pclass").agg(
         F.count(F.lit(1)).alias("n_known"),
         F.percentile_approx("Age", 0.5, 10_000).alias("approx_median"))
+
+
+def survival_calibration_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out calibration: per band of predicted probability (width 0.1), the scored
+    test passengers, their mean predicted probability and their observed survival rate.
+
+    Fixed-width bands need no ranking of the whole test side, so this stays one
+    partial aggregate however many passengers are scored.
+    """
+    training = fit_survival_model(spark, data_dir)
+    state, model = training.fitted.state, training.fitted.model
+    flat = dict(zip(state.feature_names(), [F.col(x) for x in plan.input_columns(state)]))
+    test = training.side("test").where(plan.complete_rows(state))
+    scored = test.withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-model.margin(flat))))
+    band = F.least(F.floor(F.col("_p") * 10), F.lit(9)) / 10
+    return (scored.groupBy(band.alias("band_start"))
+            .agg(F.count(F.lit(1)).alias("passengers"),
+                 F.avg("_p").alias("mean_probability"),
+                 F.avg(F.col("Survived").cast("double")).alias("survival_rate")))

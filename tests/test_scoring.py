@@ -53,3 +53,12 @@ def test_unlabelled_rows_with_missing_features_get_no_score(spark, small_dir):
     assert set(rows) == {r.PassengerId for r in raw.select("PassengerId").collect()}
     for pid in missing_fare:
         assert rows[pid].probability is None and rows[pid].prediction is None
+
+
+def test_calibration_bands_cover_the_scored_test_side(spark, small_dir):
+    bands = passenger_jobs.survival_calibration_by_band(spark, small_dir).collect()
+    acc = passenger_jobs.survival_holdout_accuracy(spark, small_dir).first()
+    assert sum(b.passengers for b in bands) == acc.n_test
+    for b in bands:
+        assert b.band_start <= b.mean_probability <= b.band_start + 0.1 + 1e-12
+        assert 0.0 <= b.survival_rate <= 1.0
