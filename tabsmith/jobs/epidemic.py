@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabsmith.plans import epidemic as plan
 from tabsmith.session import fresh_path
@@ -110,3 +111,13 @@ def testing_vaccination_summary(spark: SparkSession, data_dir: str) -> DataFrame
     vaccination = plan.clean_vaccination_feed(
         read_table(spark, data_dir, "vaccination_reports"), fill_missing=False)
     return plan.testing_vaccination_summary(testing, vaccination)
+
+
+def default_region_case_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case series of the default region of the region list, in date order."""
+    cases = _cases(spark, data_dir)
+    default = plan.region_list(cases).where("is_default").select("State")
+    # ``default`` holds at most one row (exactly one default per non-empty list).
+    series = plan.region_case_series(cases, ordered=False)
+    return (series.join(F.broadcast(default), "State", "left_semi")
+            .orderBy(F.col("Date").asc_nulls_last()))

@@ -238,3 +238,10 @@ SELECT coalesce(t.State, v.State) AS State,
 FROM ({LATEST_TESTING_PER_REGION_SQL}) t
 FULL OUTER JOIN ({LATEST_VACCINATION_PER_REGION_SQL}) v ON t.State = v.State
 """
+
+DEFAULT_REGION_CASE_SERIES_SQL = f"""
+WITH s AS ({REGION_CASE_SERIES_SQL}),
+d AS (SELECT CASE WHEN count(*) FILTER (WHERE State = 'Kerala') > 0 THEN 'Kerala'
+                  ELSE min(State) END AS State FROM s)
+SELECT s.* FROM s JOIN d ON s.State = d.State
+"""

@@ -25,6 +25,7 @@ CASES = [
     (jobs.fatality_ratio_by_region, sql.FATALITY_RATIO_BY_REGION_SQL),
     (jobs.rollup_reconciliation, sql.ROLLUP_RECONCILIATION_SQL),
     (jobs.testing_vaccination_summary, sql.TESTING_VACCINATION_SUMMARY_SQL),
+    (jobs.default_region_case_series, sql.DEFAULT_REGION_CASE_SERIES_SQL),
 ]
 
 
@@ -33,3 +34,12 @@ CASES = [
 def test_report_matches_sql(spark, request, job, query, which):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(job(spark, data_dir), query, data_dir)
+
+
+def test_default_region_series_is_one_region_in_date_order(spark, small_dir):
+    rows = jobs.default_region_case_series(spark, small_dir).collect()
+    default = [r.State for r in jobs.region_list(spark, small_dir).collect() if r.is_default]
+    assert {r.State for r in rows} == set(default)
+    dates = [r.Date for r in rows]
+    known = [d for d in dates if d is not None]
+    assert known == sorted(known) and dates[:len(known)] == known
