@@ -21,6 +21,8 @@ SLICE_BYTES = 1 << 21
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 9, 10, 11, 12, 13]] = True
+# Everything in ASCII that is not a letter or digit, for words without punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -109,12 +111,12 @@ class Words:
     first: np.ndarray
 
 
-def find_words(piece: TextSlice) -> Words:
-    """Locate the words of every row; no word crosses from one row into the next."""
+def find_words(piece: TextSlice, breaks: np.ndarray = _SPACE) -> Words:
+    """Locate the words of every row, split at the bytes that ``breaks`` flags; no word crosses rows."""
     if not len(piece.data):
         none = np.zeros(0, dtype=np.int64)
         return Words(none, none, np.zeros(piece.rows + 1, dtype=np.int64))
-    space = _SPACE[piece.data]
+    space = breaks[piece.data]
     edge = np.zeros(len(space) + 1, dtype=bool)  # a row begins here
     edge[piece.bounds] = True
     before, after = edge.copy(), edge
