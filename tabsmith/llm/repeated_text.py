@@ -27,32 +27,36 @@ from tabsmith.session import materialize
 
 ANCHOR_BYTES = 40
 CROWD = 4_000  # different surroundings of one anchor that still go into one suffix array
-SORT_BYTES = 2 << 20
+SORT_BYTES = 1 << 20
 _BLOCK = 1 << 22
 
 
-def find_anchors(hashes: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """Positions of the anchors of all strings of ``length`` bytes inside the rows given by ``bounds``.
+def find_anchors(hashes: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of all strings of ``length`` bytes inside the rows given by ``bounds``.
 
-    ``hashes[p]`` belongs to the ``ANCHOR_BYTES`` bytes from p. Of equal hashes the leftmost counts.
+    ``hashes[p]`` belongs to the ``ANCHOR_BYTES`` bytes from p; of equal hashes the leftmost counts.
+    Returns the position of every anchor with the first and last begin of the strings it stands for.
     """
-    span, out = length - ANCHOR_BYTES + 1, []
+    span = length - ANCHOR_BYTES + 1
     inside = np.zeros(bounds[-1] + 1, dtype=np.int32)  # +1 where strings of a row begin, -1 after the last
     long_rows = np.diff(bounds) >= length
     np.add.at(inside, bounds[:-1][long_rows], 1)
     np.add.at(inside, bounds[1:][long_rows] - length + 1, -1)
-    starts = np.cumsum(inside)[:-1] > 0
+    starts = np.flatnonzero(np.cumsum(inside)[:-1] > 0)
+    anchors = []
     for begin in range(0, len(hashes), _BLOCK):
         part = hashes[begin:begin + _BLOCK + span]
         least = part >> np.uint64(23) << np.uint64(23) | np.arange(len(part), dtype=np.uint64)
         width = 1
-        while width < span:  # minimum over [p, p + width), doubled up to the span
+        while width < span and len(least):  # minimum over [p, p + width), doubled up to the span
             step = min(width, span - width)
-            least = np.minimum(least[:len(least) - step], least[step:]) if len(least) > step else least[:0]
+            least = np.minimum(least[:max(len(least) - step, 0)], least[step:])
             width += step
-        least = least[:_BLOCK][starts[begin:begin + min(len(least), _BLOCK)]]
-        out.append(np.unique(least & np.uint64((1 << 23) - 1)).astype(np.int64) + begin)
-    return np.unique(np.concatenate(out)) if out else np.zeros(0, dtype=np.int64)
+        own = starts[np.searchsorted(starts, begin):np.searchsorted(starts, begin + _BLOCK)]
+        anchors.append((least[own - begin] & np.uint64((1 << 23) - 1)).astype(np.int64) + begin)
+    at = np.concatenate(anchors) if anchors else starts
+    new = np.flatnonzero(np.diff(at, prepend=-1))  # anchors never move back from one string to the next
+    return at[new], starts[new], starts[np.append(new[1:], len(at)) - 1] if len(at) else starts
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,16 +74,25 @@ def suffix_classes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[n
     The order is found by prefix doubling; every start must have ``length`` bytes before the end.
     """
     padded = np.concatenate((data, np.zeros(8, dtype=np.uint8)))
-    rank = np.zeros(len(data), dtype=np.uint64)
+    key = np.zeros(len(data), dtype=np.uint64)
     for k in range(8):
-        rank = rank << np.uint64(8) | padded[k:k + len(data)].astype(np.uint64)
-    rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
-    width = 8
-    while width < length:
+        key = key << np.uint64(8) | padded[k:k + len(data)].astype(np.uint64)
+    # The rank of a class is its place in the order, so classes can be split one by one.
+    rank, open_, width = np.zeros(len(data) + length, dtype=np.int64), np.arange(len(data)), 8
+    while True:
+        order = np.argsort(key)
+        key, open_ = key[order], open_[order]
+        new = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        sizes = np.diff(np.append(new, len(key)))
+        old = rank[open_]
+        old_begin = np.flatnonzero(np.concatenate(([True], old[1:] != old[:-1])))
+        shift = np.repeat(new, sizes) - np.repeat(old_begin, np.diff(np.append(old_begin, len(old))))
+        rank[open_] = old + shift
+        open_ = open_[np.repeat(sizes > 1, sizes)]  # a string found once stays where it is
+        if width == length or not len(open_):
+            break
         step = min(width, length - width)
-        ahead = np.zeros_like(rank)
-        ahead[:max(len(rank) - step, 0)] = rank[step:] + np.uint64(1)
-        rank = np.unique(rank << np.uint64(32) | ahead, return_inverse=True)[1].astype(np.uint64)
+        key = rank[open_].astype(np.uint64) << np.uint64(32) | rank[open_ + step].astype(np.uint64)
         width += step
     classes = rank[starts]
     order = np.argsort(classes, kind="stable")
@@ -106,19 +119,19 @@ def repeated_starts(place: np.ndarray, classes: np.ndarray, keep_first: bool) ->
 
 def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:
     """Byte spans of ``docs`` (``id``, ``text``) covered by repeated strings: ``id``, ``start``, ``end``; they may overlap."""
-    id_field, before = docs.schema[0].dataType.simpleString(), length - ANCHOR_BYTES
+    id_field = docs.schema[0].dataType.simpleString()
 
     def anchors(batches: Iterator[pa.RecordBatch], only_hashes: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_slices(batch.column(1)):
                 ranges, bounds = RangeHash(piece.data), piece.bounds
                 hashes = ranges.windows(ANCHOR_BYTES)
-                at = find_anchors(hashes, bounds, length)
+                at, start, last = find_anchors(hashes, bounds, length)
                 if only_hashes:
                     yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64))], names=["anchor"])
                     continue
                 row = np.searchsorted(bounds, at, side="right") - 1
-                start, end = np.maximum(at - before, bounds[row]), np.minimum(at + length, bounds[row + 1])
+                end = last + length
                 around = mix(ranges(start, end) ^ mix((at - start << 20 | end - at).astype(np.uint64)))
                 # Surroundings that repeat inside a text: one row stands for all, the others are repeats already.
                 _, one, copies = np.unique(np.stack((row.astype(np.uint64), around)), axis=1,
@@ -137,13 +150,15 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = False)
                          .groupBy("anchor").count().filter("count > 1").select("anchor"), "common-anchors")
     found = docs.mapInArrow(lambda b: anchors(b, False), f"id {id_field}, anchor long, around long, at long, "
                                                          "start long, end long, copies long")
-    same_anchor, same_around = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
-    placed = found.join(checked_broadcast(common), "anchor")
-    placed = (placed.withColumn("total", F.sum("copies").over(same_around))
-              .withColumn("first", F.min(F.when(F.col("copies") > 0, F.struct("id", "at"))).over(same_around))
+    places = materialize(found.join(checked_broadcast(common, limit=500_000), "anchor"), "anchor-occurrences")
+    # Grouped before they are joined, so that a string found everywhere does not fill one task.
+    surroundings = places.groupBy("anchor", "around").agg(
+        F.sum("copies").alias("total"), F.min(F.when(F.col("copies") > 0, F.struct("id", "at"))).alias("first"))
+    crowds = surroundings.groupBy("anchor").agg(F.count("*").alias("crowd"))
+    repeats = surroundings.join(crowds, "anchor").filter("total > 1 or crowd > 1")
+    placed = (places.join(repeats, ["anchor", "around"])
               .withColumn("is_first", (F.col("copies") > 0) & (F.struct("id", "at") == F.col("first")))
-              .withColumn("mixed", F.min("around").over(same_anchor) != F.max("around").over(same_anchor))
-              .withColumn("crowd", F.count_if("is_first").over(same_anchor)))
+              .withColumn("mixed", F.col("crowd") > 1))
     whole = ~F.col("is_first") if keep_first else (F.col("total") > 1) | (F.col("copies") == 0)
     placed = materialize(placed.withColumn("whole", whole).filter("whole or (is_first and mixed)").select(
         "id", "anchor", "at", "start", "end", "whole", (F.col("is_first") & F.col("mixed")).alias("sorted"),
@@ -253,24 +268,32 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = False,
                        *(F.col(c).alias(o) for c, o in zip(other_cols, others, strict=True)))
     spans = repeated_spans(docs.select("id", "text").filter(F.col("id").isNotNull() & (F.octet_length("text") >= length)), length, keep_first)
 
+    run = "array<struct<start: long, end: long>>"
+    arrow_runs = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, kept, sizes = [], [], []
-            for text, spans_ in zip(batch.column(1), batch.column(2), strict=True):
-                data, spans_ = (text.as_py() or "").encode(), spans_.values
-                runs = [] if spans_ is None else list(zip(*(x.tolist() for x in merge_spans(
-                    spans_.field("start").to_numpy(), spans_.field("end").to_numpy())), strict=True))
-                edges = [0, *(x for run in runs for x in run), len(data)]
+            runs = [merge_spans(*(x.values.field(k).to_numpy() for k in ("start", "end"))) for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([[{"start": a, "end": b} for a, b in zip(*r, strict=True)] for r in runs], arrow_runs)],
+                names=["id", "runs"])
+
+    runs = materialize(spans.groupBy("id").agg(F.collect_list(F.struct("start", "end"))).mapInArrow(
+        merge, f"id {docs.schema[0].dataType.simpleString()}, runs {run}"), "repeated-runs")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, sizes, removed = [], [], [x or [] for x in batch.column(2).to_pylist()]
+            for text, own in zip(batch.column(1), removed, strict=True):
+                data = (text.as_py() or "").encode()
+                edges = [0, *(x for r in own for x in (r["start"], r["end"])), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                removed.append([{"start": a, "end": b} for a, b in runs])
                 sizes.append(len(data))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *batch.columns[3:], pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                names=["id", *others, "kept", "n_bytes", "removed"])
+                 pa.array(removed, arrow_runs)], names=["id", *others, "kept", "n_bytes", "removed"])
 
-    by_text = materialize(spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.drop("text").schema)
-    return docs.join(checked_broadcast(by_text, limit=500_000), "id", "left").select("id", "text", "spans", *others).mapInArrow(
-        merge, f"{kinds}, kept binary, n_bytes long, removed array<struct<start: long, end: long>>").toDF(
+    return docs.join(checked_broadcast(runs, limit=500_000), "id", "left").select("id", "text", "runs", *others).mapInArrow(
+        cut, f"{kinds}, kept binary, n_bytes long, removed {run}").toDF(
         id_col, *other_cols, "kept", "n_bytes", "removed")
