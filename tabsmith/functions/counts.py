@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits, optional fractional part.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def count_from_text(text: Column, default: int | None = 0) -> Column:

@@ -9,10 +9,6 @@ from tabsmith.plans import epidemic as plan
 from tabsmith.session import fresh_path
 from tabsmith.sources.readers import read_table
 
-CASE_COLUMNS = ["Date", "State", "Cured", "Deaths", "Confirmed"]
-TESTING_COLUMNS = ["Date", "State", "TotalSamples", "Negative", "Positive"]
-VACCINATION_COLUMNS = ["Date", "State", *plan.VACCINATION_COUNTS]
-
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.clean_case_feed(read_table(spark, data_dir, "case_reports"))
@@ -21,23 +17,20 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_case_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the case feed and write it as a table partitioned by report date."""
     path = fresh_path(spark, "tables", "clean_case_feed")
-    plan.write_feed(_cases(spark, data_dir), path, partition_by_date=True)
-    return plan.read_feed(spark, path, CASE_COLUMNS)
+    return plan.write_feed(_cases(spark, data_dir), path, partition_by_date=True)
 
 
 def clean_testing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the testing feed (failing on a malformed date) and write it as a table."""
     path = fresh_path(spark, "tables", "clean_testing_feed")
-    plan.write_feed(plan.clean_testing_feed(read_table(spark, data_dir, "testing_reports")), path)
-    return plan.read_feed(spark, path, TESTING_COLUMNS)
+    return plan.write_feed(plan.clean_testing_feed(read_table(spark, data_dir, "testing_reports")), path)
 
 
 def clean_vaccination_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the vaccination feed and write it as a table."""
     path = fresh_path(spark, "tables", "clean_vaccination_feed")
-    plan.write_feed(
+    return plan.write_feed(
         plan.clean_vaccination_feed(read_table(spark, data_dir, "vaccination_reports")), path)
-    return plan.read_feed(spark, path, VACCINATION_COLUMNS)
 
 
 def canonical_region_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def split_applicants(spark: SparkSession, data_dir: str) -> LoanTraining:
 def fit_maps(spark: SparkSession, training: LoanTraining) -> tuple[DataFrame, int]:
     """Fit the STATE and CITY maps, write them as fitted state and read them back."""
     path = fresh_path(spark, "fitted", "loan_risk_maps")
-    plan.fit_risk_maps(training.train).coalesce(1).write.parquet(path)
+    plan.fit_risk_maps(training.train).write.parquet(path)
     maps = spark.read.parquet(path)
     return maps, maps.count()
 

@@ -7,24 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 1000
 
-
-class TooManyLevels(ValueError):
-    """A column meant for one-hot encoding has more distinct values than allowed."""
-
-
-def fit_levels(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Distinct non-null values in code-point order.
-
-    Level lists are fitted state and are brought to the Spark driver, so their size is
-    capped: free text in a column would otherwise explode the feature space, and the job
-    fails clearly instead.
-    """
-    rows = (df.where(F.col(col).isNotNull()).select(col).distinct()
-            .limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise TooManyLevels(f"{col!r} has more than {max_levels} distinct values")
+def fit_levels(df: DataFrame, col: str) -> list[str]:
+    """Distinct non-null values in code-point order: fitted state, one entry per level."""
+    rows = df.where(F.col(col).isNotNull()).select(col).distinct().collect()
     return sorted((r[0] for r in rows), key=lambda s: s.encode("utf-8"))
 
 
@@ -37,10 +23,9 @@ def dummy_pairs(value: Column, levels: Sequence[str], prefix: str) -> list[tuple
 def dummies_long(df: DataFrame, keep: Sequence[str], value: Column,
                  levels: Sequence[str]) -> DataFrame:
     """One row per input row and level but the first: ``keep..., level, flag``."""
-    pairs = F.array(*[F.struct(F.lit(lv).alias("level"),
-                               F.coalesce(value == F.lit(lv), F.lit(False)).cast("int").alias("flag"))
-                      for lv in list(levels)[1:]])
     if len(levels) <= 1:
         return df.select(*keep, F.lit(None).cast("string").alias("level"),
                          F.lit(None).cast("int").alias("flag")).where(F.lit(False))
-    return df.select(*keep, F.inline(pairs))
+    flags = F.transform(F.lit(list(levels)[1:]), lambda lv: F.struct(
+        lv.alias("level"), F.coalesce(value == lv, F.lit(False)).cast("int").alias("flag")))
+    return df.select(*keep, F.inline(flags))

@@ -76,10 +76,6 @@ def predict(margin: Column) -> Column:
     return (margin > 0).cast("int")
 
 
-def _softplus(m: Column) -> Column:
-    return F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m)))
-
-
 def _partition_stats(v: np.ndarray, p: int):
     """Per partition: loss, gradient and Hessian of the unpenalised scaled problem.
 
@@ -120,6 +116,10 @@ class _Pass:
         return loss, grad, 0.5 * (hess + hess.T)
 
 
+class NotConverged(RuntimeError):
+    """The fit ended before it reached the optimum."""
+
+
 def spark_parallelism(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
@@ -137,10 +137,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, C: float =
     base = df.select(*[F.col(c).cast("double").alias(c) for c in features],
                      F.col(label).cast("double").alias("_y"),
                      (F.col(weight_col).cast("double") if weight_col else F.lit(1.0)).alias("_w"))
-    spread = spark_parallelism(df)
-    if base.rdd.getNumPartitions() < spread:
-        base = base.repartition(spread)
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    base = base.repartition(spark_parallelism(df)).persist(StorageLevel.MEMORY_AND_DISK)
     stats = base.agg(F.sum("_w").alias("n"),
                      *[F.max(F.abs(F.col(c))).alias(f"s{j}") for j, c in enumerate(features)]).first()
     if not stats["n"]:
@@ -166,17 +163,22 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, C: float =
             step = np.linalg.solve(h, g)
             decrement = float(g @ step)
             if decrement <= 2 * tol * max(1.0, abs(f)):
+                v = v - step
                 break
             t = 1.0
             while True:
                 v_new = v - t * step
                 f_new, g_new, h_new = total(v_new, *evaluate(v_new, C))
-                if f_new <= f - 1e-4 * t * decrement or t < 1e-8:
+                if f_new <= f - 1e-4 * t * decrement:
                     break
                 t *= 0.5
+                if t < 1e-8:
+                    raise NotConverged(f"no step lowers the loss; the decrement is still {decrement:g}")
             v, f, g, h = v_new, f_new, g_new, h_new
             if np.max(np.abs(t * step) * (1.0 / scale)) <= tol * max(1.0, np.max(np.abs(v / scale))):
                 break
+        else:
+            raise NotConverged(f"not converged after {max_iter} steps")
     finally:
         base.unpersist()
     w = v / scale

@@ -32,9 +32,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsmith.operators.lookups import checked_broadcast
+from tabsmith.session import materialize
+
 BUCKET_DIGITS = 4
 EMIT_CHUNK = 1 << 16
-MAX_CLASSES = 1000
 
 
 def class_quotas(class_counts: dict, test_size: float) -> dict:
@@ -62,17 +64,17 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float =
                      seed: int = 42, split_col: str = "split") -> DataFrame:
     """``df`` with a ``split`` column of 'train' or 'test' (all input columns kept).
 
-    ``label`` must be non-null. Rows with equal ``id_col`` must be identical.
+    ``label`` must be non-null; no rows give no rows. Rows with equal ``id_col`` must be identical.
     """
     columns = df.columns
     keyed = (df.withColumn("_h", split_hash(id_col, seed))
              .withColumn("_b", F.substring("_h", 1, BUCKET_DIGITS)))
 
     # Small (classes x buckets) and read twice: once for class totals, once for offsets.
-    counts = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n")).persist()
-    per_class = counts.groupBy(label).agg(F.sum("_n").alias("_n")).limit(MAX_CLASSES + 1).collect()
-    if len(per_class) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes in {label!r}; not a class label")
+    counts = materialize(keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n")), "class-buckets")
+    per_class = counts.groupBy(label).agg(F.sum("_n").alias("_n")).collect()
+    if not per_class:
+        return df.withColumn(split_col, F.lit("train")).where(F.lit(False))
     if any(r[label] is None for r in per_class):
         raise ValueError(f"{label!r} has nulls; filter them before splitting")
     quotas = class_quotas({r[label]: r["_n"] for r in per_class}, test_size)
@@ -87,8 +89,7 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float =
                        F.when(F.col("_before") + F.col("_n") <= F.col("_quota"), F.lit("train"))
                        .when(F.col("_before") >= F.col("_quota"), F.lit("test"))
                        .otherwise(F.lit("boundary")).alias("_status")))
-    # At most classes x 16**BUCKET_DIGITS rows, with classes capped above: bounded.
-    marked = keyed.join(F.broadcast(buckets), [label, "_b"])
+    marked = keyed.join(checked_broadcast(buckets, counts.count()), [label, "_b"])
 
     settled = (marked.where(F.col("_status") != "boundary")
                .select(*columns, F.col("_status").alias(split_col)))

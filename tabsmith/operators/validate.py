@@ -39,8 +39,3 @@ def choice_failure(col: str, values, nullable: bool = False) -> Column:
     if nullable:
         return c.isNotNull() & ~c.isin(*values)
     return c.isNull() | ~c.isin(*values)
-
-
-def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, quarantined rows with their errors) of a checked DataFrame."""
-    return checked.where("valid"), checked.where("NOT valid")

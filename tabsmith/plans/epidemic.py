@@ -105,29 +105,18 @@ def clean_feed(raw: DataFrame, fill_missing: bool = True) -> DataFrame:
     raise ValueError(f"not an epidemic feed layout: {sorted(cols)}")
 
 
-def write_feed(df: DataFrame, path: str, partition_by_date: bool = False,
-               files_per_date: int = 1, tasks: int | None = None) -> None:
-    """Write a cleaned feed as Parquet.
-
-    Partitioning by Date lets date filters prune whole folders. Rows are first
-    shuffled on (Date, salt) into ``tasks`` partitions (default: the cluster's default
-    parallelism), so each date is written by ``files_per_date`` tasks: one file per
-    date for small feeds, while a day of a very large feed is split over many files
-    instead of landing in one task. The explicit partition count keeps adaptive
-    execution from merging everything into one writer.
+def write_feed(df: DataFrame, path: str, partition_by_date: bool = False) -> DataFrame:
+    """Write a cleaned feed as Parquet and return it read back, with the schema it had.
+
+    Partitioning by Date lets date filters prune whole folders. Rows are brought together
+    by date first, so a date of a small feed is one file; adaptive execution splits a date
+    that is too large for one task over several.
     """
     if partition_by_date:
-        tasks = tasks or df.sparkSession.sparkContext.defaultParallelism
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_date))
-        df = df.repartition(tasks, F.col("Date"), salt)
-        df.write.mode("errorifexists").partitionBy("Date").parquet(path)
+        df.hint("rebalance", "Date").write.mode("errorifexists").partitionBy("Date").parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
-
-
-def read_feed(spark, path: str, columns: list[str]) -> DataFrame:
-    """Read a written feed back with its columns in their original order."""
-    return spark.read.parquet(path).select(*columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # ---------------------------------------------------------------------------
