@@ -8,8 +8,8 @@ in very many documents come last in the order, so that shared passages do not br
 dissimilar documents together.
 
 Only classes are wanted, not all pairs. Equal sets are one node from the start. A first round
-compares every set with two others from the lists it stands in, which already joins groups of
-near copies; the second compares only sets of different classes. No link is lost, and the
+compares every set with the most central one in its lists, which already joins groups of near
+copies; the second compares only sets of different classes. No link is lost, and the
 pairs inside a group of copies are never listed.
 """
 
@@ -180,14 +180,14 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     group = F.floor(F.log(F.col("size").cast("double")) / np.log(100 / percent))
     shared = materialize(
         entries.withColumn("members", F.count("*").over(same_list)).filter("members > 1")
-        .withColumn("least", F.min("set_id").over(Window.partitionBy("signature", group)))
-        .withColumn("most", F.max("set_id").over(Window.partitionBy("signature", group)))
-        .select("signature", "set_id", "size", "least", "most"), "shared-signatures")
-
-    # The extremes over all lists of a set are the same for most members of a group of near copies.
-    extremes = shared.groupBy("set_id").agg(F.min("least").alias("least"), F.max("most").alias("most"))
-    first = _verified(extremes.select(F.col("set_id").alias("a"), F.explode(F.array("least", "most")).alias("b"))
-                      .filter("a != b").distinct(), docs, nodes, percent)
+        .select("signature", "set_id", "size", "members"), "shared-signatures")
+
+    # The original of a group of near copies has no edits of its own, so its lists are the longest.
+    # Every set is compared with the most central set that it meets.
+    central = materialize(shared.groupBy("set_id").agg((F.sum("members") / F.first("size")).alias("central")), "central-sets")
+    hub = F.max(F.struct("central", "set_id")).over(Window.partitionBy("signature", group))
+    hubs = shared.join(checked_broadcast(central), "set_id").withColumn("hub", hub).groupBy("set_id").agg(F.max("hub")["set_id"].alias("b"))
+    first = _verified(hubs.select(F.col("set_id").alias("a"), "b").filter("a != b"), docs, nodes, percent)
     links = materialize(first, "set-links")
     classes = connected_components(links)
     sizes_ = classes.groupBy("component").agg(F.count("*").alias("n"))
