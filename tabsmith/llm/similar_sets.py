@@ -9,8 +9,9 @@ dissimilar documents together.
 
 Only classes are wanted, not all pairs. Equal sets are one node from the start. A first round
 compares every set with the most central one in its lists, which already joins groups of near
-copies; the second compares only sets of different classes. No link is lost, and the
-pairs inside a group of copies are never listed.
+copies; the second compares only sets of different classes. Short sketches of the sets tell, without
+error, most pairs that differ in too many members before they leave the join. No link is lost, and
+the pairs inside a group of copies are never listed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsmith.llm.components import connected_components
@@ -29,6 +30,7 @@ from tabsmith.session import materialize
 
 SHINGLE_WORDS = 5
 MOST_FREQUENT = 200_000
+SKETCH_WORDS = 16
 
 
 def shingle_sets(column: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -49,6 +51,22 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(shingles.sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else 0
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether the members under each of 1,024 bits are odd in number, as 16 words of 64 bits.
+
+    A member that only one of two sets holds turns one bit, so the sketches of two sets differ
+    in no more bits than the sets differ in members.
+    """
+    counts = np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """False only for rows ``a`` and ``b`` whose sets cannot be similar enough."""
+    differing = sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_WORDS))
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
 def first_members(size: int, percent: int, more: int = 0) -> int:
     """How many first members hold ``more + 1`` common ones of any set with enough similarity."""
     return min(size, size + (-percent * size) // 100 + 1 + more)
@@ -139,12 +157,15 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             sets = list(shingle_sets(batch.column(1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
-                 pa.array([int(s[:1].view(np.int64)[0]) if len(s) else 0 for s in sets], pa.int64())],
-                names=["id", "n_shingles", "set_id", "least"])
+                 pa.array([int(s[:1].view(np.int64)[0]) if len(s) else 0 for s in sets], pa.int64()),
+                 pa.array(map(_sketch, sets), pa.list_(pa.int64()))],
+                names=["id", "n_shingles", "set_id", "least", "sketch"])
 
-    described = materialize(docs.mapInArrow(describe, f"id {id_type}, n_shingles long, set_id long, least long"), "set-sizes")
+    described = materialize(docs.mapInArrow(
+        describe, f"id {id_type}, n_shingles long, set_id long, least long, sketch array<long>"), "set-sizes")
     nodes = materialize(described.filter("n_shingles > 0 and id is not null").groupBy("set_id").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("least").alias("least")), "set-nodes")
+        F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("least").alias("least"),
+        F.first("sketch").alias("sketch")), "set-nodes")
 
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shingles found in several texts of one task, with how many."""
@@ -199,10 +220,12 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     main = F.max(F.struct("n", "class")).over(same_list)["class"]
     mixed = materialize(placed.withColumn("main", main).withColumn("others", F.max((F.col("class") != F.col("main")).cast("int"))
                                                                    .over(same_list)).filter("others = 1"), "mixed-signatures")
+    mixed = mixed.join(nodes.select("set_id", "sketch"), "set_id")
     a, b = mixed.filter("class != main").alias("a"), mixed.alias("b")
     fits = (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
     once = (F.col("b.class") == F.col("b.main")) | (F.col("a.set_id") > F.col("b.set_id"))
-    rest = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.class") != F.col("b.class")) & fits & once)
+    rest = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.class") != F.col("b.class")) & fits & once
+                  & _may_link("a", "b", percent))
     rest = rest.select(F.greatest("a.set_id", "b.set_id").alias("a"), F.least("a.set_id", "b.set_id").alias("b")).distinct()
     links = links.unionAll(_verified(rest, docs, nodes, percent))
 

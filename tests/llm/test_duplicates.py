@@ -2,12 +2,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tabsmith.llm import repeated_text
 from tabsmith.llm.components import connected_components
 from tabsmith.llm.repeated_text import remove_repeats
-from tabsmith.llm.similar_sets import similar_classes
+from tabsmith.llm.similar_sets import _sketch, similar_classes
 
 SCHEMA = "doc_id long, text string, kept string, component_id string"
 
@@ -91,3 +92,15 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(10, 30)] + [(100, k) for k in range(101, 130)] + [(5, 5)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {k: 10 for k in range(10, 31)} | {k: 100 for k in range(100, 130)}
+
+
+def test_sketches_never_differ_in_more_bits_than_sets_in_members():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 2**64, 6000, dtype=np.uint64)
+    for size in (0, 1, 40, 1500, 5000):
+        for changed in (0, 1, 9, 400):
+            a = pool[:size]
+            b = np.concatenate((a[min(changed, size):], pool[size:size + changed]))
+            differing = sum(int(x).bit_count() for x in (_sketch(a) ^ _sketch(b)).view(np.uint64))
+            assert differing <= len(np.setxor1d(a, b))
+            assert changed not in (1, 9) or differing > 0
