@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.operators.split import stratified_split
 from tabsmith.plans import loans as plan
-from tabsmith.session import fresh_path, materialize
+from tabsmith.session import fresh_path
 from tabsmith.sources.readers import read_table
 
 APPLICANT_COLUMNS = ["Id", "Income", "Age", "Experience", "Married_Single", "House_Ownership",
@@ -37,9 +37,9 @@ class LoanTraining:
 
 
 def split_applicants(spark: SparkSession, data_dir: str) -> LoanTraining:
-    """Split the applicants and write the split (every later step reads it)."""
+    """Split the applicants; later steps read only the columns they use."""
     applicants = read_table(spark, data_dir, "applicants")
-    return LoanTraining(materialize(stratified_split(applicants, "Risk_Flag", "Id"), "split"))
+    return LoanTraining(stratified_split(applicants, "Risk_Flag", "Id"))
 
 
 def fit_maps(spark: SparkSession, training: LoanTraining) -> tuple[DataFrame, int]:

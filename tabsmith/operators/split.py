@@ -7,21 +7,19 @@ rows are ordered by ``md5('<seed>:<id>')`` (lowercase hex) and then by id; the f
 ``quota`` rows train, the rest test. The result depends on neither row order nor
 partitioning.
 
-How it runs without ranking the whole table:
-
-1. Every row gets its hash and a bucket, the first four hex digits of the hash
-   (65,536 buckets, ordered like the hashes themselves).
-2. Rows are counted per (class, bucket): a partial aggregate, so the shuffle carries at
-   most classes x 65,536 rows whatever the input size.
-3. Cumulative counts per class place each bucket wholly in training, wholly in test,
-   or across the boundary; only one bucket per class can straddle it. That bucket table
-   has a fixed maximum size and is broadcast.
-4. Rows outside boundary buckets are labelled by a map-side join. Rows inside them are
-   reduced to one row per (class, hash, id) with a copy count, and only these few
-   groups are ranked. Rows that share an id must be identical copies (they are
-   interchangeable), so a group split by the boundary is re-emitted as ``k`` training
-   and ``copies - k`` test rows. A heavily repeated id is therefore counted map-side
-   and re-emitted in chunks, and never gathered into one task.
+How it runs without ranking or writing the whole table:
+
+1. Rows are counted per class and bucket, the first four hex digits of the hash. This is
+   a partial aggregate over the id and label columns, so the shuffle carries at most
+   classes x 65,536 rows whatever the input size.
+2. Cumulative counts name the one bucket per class that holds its last training row. Only the
+   ids in these buckets are ranked, which gives a cut per class: the hash and id of
+   that row.
+3. The split is then a comparison of every row with the cut of its class. Later steps read
+   only the columns they use.
+4. Rows that share an id must be identical copies (they are interchangeable). When a cut falls
+   among copies, these are counted and re-emitted in chunks as so many training and test rows, so
+   a heavily repeated id is never gathered into one task.
 """
 
 from __future__ import annotations
@@ -67,11 +65,11 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float =
     ``label`` must be non-null; no rows give no rows. Rows with equal ``id_col`` must be identical.
     """
     columns = df.columns
-    keyed = (df.withColumn("_h", split_hash(id_col, seed))
-             .withColumn("_b", F.substring("_h", 1, BUCKET_DIGITS)))
+    place = F.struct(F.coalesce(split_hash(id_col, seed), F.lit("")).alias("hash"), F.col(id_col).alias("id"))
+    ids = df.select(label, place.alias("_at")).withColumn("_b", F.substring("_at.hash", 1, BUCKET_DIGITS))
 
     # Small (classes x buckets) and read twice: once for class totals, once for offsets.
-    counts = materialize(keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n")), "class-buckets")
+    counts = materialize(ids.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n")), "class-buckets")
     per_class = counts.groupBy(label).agg(F.sum("_n").alias("_n")).collect()
     if not per_class:
         return df.withColumn(split_col, F.lit("train")).where(F.lit(False))
@@ -82,37 +80,39 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float =
     quota_of = F.create_map(*[x for k, v in quotas.items()
                               for x in (F.lit(k).cast(label_type), F.lit(v).cast("long"))])
 
-    w = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (counts.withColumn("_quota", quota_of[F.col(label)])
-               .withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-               .select(label, "_b", "_before", "_quota",
-                       F.when(F.col("_before") + F.col("_n") <= F.col("_quota"), F.lit("train"))
-                       .when(F.col("_before") >= F.col("_quota"), F.lit("test"))
-                       .otherwise(F.lit("boundary")).alias("_status")))
-    marked = keyed.join(checked_broadcast(buckets, counts.count()), [label, "_b"])
-
-    settled = (marked.where(F.col("_status") != "boundary")
-               .select(*columns, F.col("_status").alias(split_col)))
-
-    boundary = marked.where(F.col("_status") == "boundary")
+    def before(n: str, order: str) -> F.Column:
+        earlier = Window.partitionBy(label).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(n).over(earlier), F.lit(0))
+
+    def holds_last(quota: str, n: str) -> F.Column:
+        return (F.col("_before") < F.col(quota)) & (F.col(quota) <= F.col("_before") + F.col(n))
+
+    buckets = (counts.withColumn("_quota", quota_of[F.col(label)]).withColumn("_before", before("_n", "_b"))
+               .where(holds_last("_quota", "_n"))
+               .select(label, "_b", (F.col("_quota") - F.col("_before")).alias("_left")))
+    cuts = materialize(
+        ids.join(checked_broadcast(buckets, len(per_class)), [label, "_b"])
+        .groupBy(label, "_at", "_left").agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_before", before("_copies", "_at")).where(holds_last("_left", "_copies"))
+        .select(label, F.col("_at").alias("_cut"), (F.col("_left") - F.col("_before")).alias("_train"), "_copies"),
+        "split-cuts")
+
+    marked = df.join(checked_broadcast(cuts, len(per_class)), label, "left")
+    side = F.when(place <= F.col("_cut"), F.lit("train")).otherwise(F.lit("test")).alias(split_col)
+    if cuts.where("_train < _copies").isEmpty():
+        return marked.select(*columns, side)
+
+    divided = F.coalesce((place == F.col("_cut")) & (F.col("_train") < F.col("_copies")), F.lit(False))
     others = [c for c in columns if c not in (label, id_col)]
-    groups = boundary.groupBy(label, "_b", "_h", id_col, "_before", "_quota").agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.any_value(c).alias(c) for c in others])
-    gw = Window.partitionBy(label, "_b").orderBy("_h", id_col).rowsBetween(
-        Window.unboundedPreceding, -1)
-    groups = groups.withColumn(
-        "_rank0", F.col("_before") + F.coalesce(F.sum("_copies").over(gw), F.lit(0)))
-    groups = groups.withColumn(
-        "_train", F.least(F.greatest(F.col("_quota") - F.col("_rank0"), F.lit(0)),
-                          F.col("_copies")))
+    groups = marked.where(divided).groupBy(label, id_col, "_train", "_copies").agg(
+        *[F.any_value(c).alias(c) for c in others] or [F.count(F.lit(1))])
     chunks = groups.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_copies") - 1) / EMIT_CHUNK).cast("long"))))
-    chunks = chunks.repartition(label, "_h", "_chunk")
-    copies = chunks.withColumn("_i", F.explode(F.sequence(
+    copies = chunks.repartition(label, "_chunk").withColumn("_i", F.explode(F.sequence(
         F.col("_chunk") * EMIT_CHUNK + 1,
         F.least((F.col("_chunk") + 1) * EMIT_CHUNK, F.col("_copies")))))
     regenerated = copies.select(
         *columns,
         F.when(F.col("_i") <= F.col("_train"), F.lit("train")).otherwise(F.lit("test"))
         .alias(split_col))
-    return settled.unionByName(regenerated)
+    return marked.where(~divided).select(*columns, side).unionByName(regenerated)

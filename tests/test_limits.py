@@ -1,6 +1,7 @@
 """Inputs that are empty, have very many levels, or cannot be fitted."""
 
 import datetime
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,3 +51,11 @@ def test_feeds_without_valid_dates_keep_their_schema(spark, dates):
     back = write_feed(clean, fresh_path(spark, "tables", "feed"), partition_by_date=True)
     assert back.dtypes == clean.dtypes
     assert {r["Date"] for r in back.collect()} == {datetime.date(2021, 2, 1) if d[0] == "0" else None for d in dates}
+
+
+def test_split_divides_the_copies_of_one_id(spark):
+    rows = [(7, 1, "seven")] * 90 + [(k, 1, str(k)) for k in range(100, 110)] + [(None, 0, "none")] * 5
+    got = stratified_split(spark.createDataFrame(rows, "id long, label int, text string"), "label", "id")
+    assert {(r["label"], r["split"]): r["count"] for r in got.groupBy("label", "split").count().collect()} == {
+        (0, "train"): 4, (0, "test"): 1, (1, "train"): 80, (1, "test"): 20}
+    assert Counter(map(tuple, got.drop("split").collect())) == Counter(rows)
