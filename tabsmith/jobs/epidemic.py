@@ -109,8 +109,8 @@ def testing_vaccination_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def default_region_case_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case series of the default region of the region list, in date order."""
     cases = _cases(spark, data_dir)
-    default = plan.region_list(cases).where("is_default").select("State")
-    # ``default`` holds at most one row (exactly one default per non-empty list).
+    # ``default`` is a global aggregate: exactly one row.
+    default = plan.default_region(cases).select(F.col("default_region").alias("State"))
     series = plan.region_case_series(cases, ordered=False)
     return (series.join(F.broadcast(default), "State", "left_semi")
             .orderBy(F.col("Date").asc_nulls_last()))

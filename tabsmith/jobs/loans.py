@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.operators.split import stratified_split
 from tabsmith.plans import loans as plan
-from tabsmith.session import fresh_path
+from tabsmith.session import fresh_path, output_path
 from tabsmith.sources.readers import read_table
 
 APPLICANT_COLUMNS = ["Id", "Income", "Age", "Experience", "Married_Single", "House_Ownership",
@@ -50,14 +50,18 @@ def fit_maps(spark: SparkSession, training: LoanTraining) -> tuple[DataFrame, in
     return maps, maps.count()
 
 
-def fit_loan_model(spark: SparkSession, data_dir: str) -> LoanTraining:
-    """Split, fit maps and the model; save the fitted state; return all of it."""
+def fit_loan_model(spark: SparkSession, data_dir: str, output: str | None = None) -> LoanTraining:
+    """Split, fit maps and the model; save the fitted state; return all of it.
+
+    ``LoanRiskModel.load(spark, output)`` reads the state again. Without ``output`` it goes
+    to a new folder under the shared one.
+    """
     training = split_applicants(spark, data_dir)
     maps, rows = fit_maps(spark, training)
     feats = plan.applicant_features(training.train, maps, "training", map_rows=rows)
     model = plan.train_loan_model(feats)
     fitted = plan.LoanRiskModel(maps, model, rows)
-    path = fresh_path(spark, "fitted", "loan_risk_model")
+    path = output_path(spark, output, "fitted", "loan_risk_model")
     fitted.save(path)
     training.fitted = plan.LoanRiskModel.load(spark, path)
     return training
@@ -68,10 +72,10 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_requests").dropDuplicates(["request_id"])
 
 
-def ingest_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed applicants with their issues; writes the table and a quality report."""
+def ingest_applicants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Typed applicants with their issues; writes ``output``/typed and ``output``/quality_report."""
     checked = plan.ingest_applicants(read_table(spark, data_dir, "applicants"))
-    path = fresh_path(spark, "tables", "applicants")
+    path = output_path(spark, output, "tables", "applicants")
     checked.write.parquet(f"{path}/typed")
     typed = spark.read.parquet(f"{path}/typed")
     typed.where(F.size("issues") > 0).write.parquet(f"{path}/quality_report")
@@ -136,12 +140,12 @@ def default_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("default_rate", F.col("defaults") / F.col("applicants")))
 
 
-def validate_loan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checked requests; invalid ones are also written to a quarantine table."""
+def validate_loan_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Checked requests, also written to ``output``/checked, invalid ones to ``output``/quarantine."""
     training = split_applicants(spark, data_dir)
     maps, rows = fit_maps(spark, training)
     checked = plan.validate_loan_requests(_requests(spark, data_dir), maps, rows)
-    path = fresh_path(spark, "tables", "loan_requests_checked")
+    path = output_path(spark, output, "tables", "loan_requests_checked")
     checked.write.parquet(f"{path}/checked")
     written = spark.read.parquet(f"{path}/checked")
     written.where(~F.col("valid")).write.parquet(f"{path}/quarantine")

@@ -12,7 +12,7 @@ from tabsmith.operators.impute import mode_value
 from tabsmith.operators.lookups import attach_scalar, checked_broadcast
 from tabsmith.operators.split import stratified_split
 from tabsmith.plans import passengers as plan
-from tabsmith.session import fresh_path, materialize
+from tabsmith.session import materialize, output_path
 from tabsmith.sources.readers import read_table
 
 
@@ -42,23 +42,27 @@ class SurvivalTraining:
         return self.split.where(F.col("split") == name)
 
 
-def fit_survival_model(spark: SparkSession, data_dir: str) -> SurvivalTraining:
-    """Fit state on labelled rows, split them, fit on complete training rows, save."""
+def fit_survival_model(spark: SparkSession, data_dir: str, output: str | None = None) -> SurvivalTraining:
+    """Fit state on labelled rows, split them, fit on complete training rows, save.
+
+    ``SurvivalModel.load(spark, output)`` reads the fitted state again. Without ``output`` it
+    goes to a new folder under the shared one.
+    """
     labelled = _labelled(spark, data_dir)
     state = plan.fit_survival_state(labelled)
     flat = plan.model_inputs(labelled, state, ["PassengerId", "Survived"])
     split = materialize(stratified_split(flat, "Survived", "PassengerId"), "survival_split")
     train = split.where((F.col("split") == "train") & plan.complete_rows(state))
     model = plan.train_survival(train, state)
-    path = fresh_path(spark, "fitted", "survival_model")
+    path = output_path(spark, output, "fitted", "survival_model")
     plan.SurvivalModel(state, model).save(spark, path)
     return SurvivalTraining(split, plan.SurvivalModel.load(spark, path))
 
 
-def ingest_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated typed manifest with issues; writes it and a quality report."""
+def ingest_passengers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deduplicated manifest with issues; writes ``output``/typed and ``output``/quality_report."""
     checked = plan.ingest_passengers(_passengers(spark, data_dir))
-    path = fresh_path(spark, "tables", "passengers")
+    path = output_path(spark, output, "tables", "passengers")
     checked.write.parquet(f"{path}/typed")
     typed = spark.read.parquet(f"{path}/typed")
     typed.where(F.size("issues") > 0).write.parquet(f"{path}/quality_report")
@@ -141,10 +145,10 @@ def survival_feature_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.fitted_items(plan.fit_survival_state(_labelled(spark, data_dir)), spark)
 
 
-def validate_survival_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checked requests; invalid ones are also written to a quarantine table."""
+def validate_survival_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Checked requests, also written to ``output``/checked, invalid ones to ``output``/quarantine."""
     checked = plan.validate_survival_requests(_requests(spark, data_dir))
-    path = fresh_path(spark, "tables", "survival_requests_checked")
+    path = output_path(spark, output, "tables", "survival_requests_checked")
     checked.write.parquet(f"{path}/checked")
     written = spark.read.parquet(f"{path}/checked")
     written.where(~F.col("valid")).write.parquet(f"{path}/quarantine")

@@ -34,6 +34,8 @@ from tabsmith.functions.regions import (
 )
 from tabsmith.operators.columns import exclude_values
 from tabsmith.operators.latest import latest_non_null, latest_row_per_key
+from tabsmith.operators.lookups import attach_scalar
+from tabsmith.session import materialize
 
 VACCINATION_COUNTS = ("Total_Doses_Administered", "First_Dose_Administered",
                       "Second_Dose_Administered", "Total_Individuals_Vaccinated")
@@ -93,18 +95,6 @@ def clean_vaccination_feed(raw: DataFrame, fill_missing: bool = True,
     return out if keep_rollup else exclude_values(out, "State", DROPPED_REGIONS)
 
 
-def clean_feed(raw: DataFrame, fill_missing: bool = True) -> DataFrame:
-    """Clean any of the three feeds, recognising it by its columns."""
-    cols = set(raw.columns)
-    if {"Date", "Time"} <= cols:
-        return clean_case_feed(raw)
-    if "Updated_On" in cols:
-        return clean_vaccination_feed(raw, fill_missing)
-    if "Date" in cols:
-        return clean_testing_feed(raw, fill_missing)
-    raise ValueError(f"not an epidemic feed layout: {sorted(cols)}")
-
-
 def write_feed(df: DataFrame, path: str, partition_by_date: bool = False) -> DataFrame:
     """Write a cleaned feed as Parquet and return it read back, with the schema it had.
 
@@ -216,21 +206,35 @@ def region_case_series(cases: DataFrame, state: str | None = None,
     return out
 
 
+def default_region(cases: DataFrame, preferred: str = "Kerala") -> DataFrame:
+    """One row with the region shown first: ``preferred`` when present, else the first by name."""
+    order = F.struct(F.col("State") != F.lit(preferred), F.col("State").alias("State"))
+    return cases.where(F.col("State").isNotNull()).agg(F.min(order)["State"].alias("default_region"))
+
+
 def region_list(cases: DataFrame, preferred: str = "Kerala") -> DataFrame:
     """Distinct regions in code-point order with their 1-based position; the
     ``preferred`` region is the default when present, else the first.
 
-    The window runs over the distinct-region table, not over report rows.
+    Regions are sorted by range over many tasks. A position is a region's place in its own
+    range plus the sizes of the ranges before it; the sorted table is written first, so
+    that a retried task cannot draw other ranges.
     """
-    regions = cases.where(F.col("State").isNotNull()).select("State").distinct()
-    w = Window.orderBy("State")
-    everything = Window.partitionBy(F.lit(1))
-    ranked = regions.withColumn("position", F.row_number().over(w).cast("int"))
-    has_preferred = F.max((F.col("State") == F.lit(preferred)).cast("int")).over(everything)
-    return ranked.select(
-        "State", "position",
-        F.when(has_preferred == 1, F.col("State") == F.lit(preferred))
-        .otherwise(F.col("position") == 1).alias("is_default"))
+    ids = F.monotonically_increasing_id()  # range number in the upper bits, place in the lower 33
+    regions = materialize(
+        cases.where(F.col("State").isNotNull()).select("State").distinct()
+        .repartitionByRange("State").sortWithinPartitions("State").withColumn("_id", ids), "regions")
+    ranged = regions.select("State", F.shiftright("_id", 33).alias("_range"),
+                            F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_place"))
+    # One entry per range, so at most as many as there are shuffle partitions.
+    sizes = ranged.groupBy("_range").count().agg(
+        F.collect_list(F.struct("_range", "count")).alias("_sizes"))
+    before = F.aggregate(
+        "_sizes", F.lit(0).cast("bigint"),
+        lambda total, r: total + F.when(r["_range"] < F.col("_range"), r["count"]).otherwise(0))
+    placed = attach_scalar(attach_scalar(ranged, sizes), default_region(regions, preferred))
+    return placed.select("State", (before + F.col("_place") + 1).cast("int").alias("position"),
+                         (F.col("State") == F.col("default_region")).alias("is_default"))
 
 
 def latest_testing_per_region(testing_unfilled: DataFrame) -> DataFrame:

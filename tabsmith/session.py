@@ -73,6 +73,11 @@ def fresh_path(spark: SparkSession, kind: str, name: str) -> str:
     return f"{shared_dir(spark)}/tabsmith/{kind}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, output: str | None, kind: str, name: str) -> str:
+    """``output`` without a closing slash, or a fresh path when the caller names none."""
+    return output.rstrip("/") if output else fresh_path(spark, kind, name)
+
+
 def materialize(df, name: str):
     """Write ``df`` as a Parquet table in the shared folder and return it read back.
 

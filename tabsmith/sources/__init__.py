@@ -2,6 +2,7 @@
 
 from tabsmith.sources.schemas import SCHEMAS
 from tabsmith.sources.readers import (
+    import_csv,
     read_csv,
     read_csv_nulls,
     read_declared,
@@ -10,5 +11,5 @@ from tabsmith.sources.readers import (
     table_path,
 )
 
-__all__ = ["SCHEMAS", "read_csv", "read_csv_nulls", "read_declared", "read_table",
+__all__ = ["SCHEMAS", "import_csv", "read_csv", "read_csv_nulls", "read_declared", "read_table",
            "request_table", "table_path"]

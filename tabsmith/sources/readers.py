@@ -9,6 +9,7 @@ keeps them out of the scan).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,18 +75,35 @@ def read_csv_nulls(spark: SparkSession, path: str, schema: T.StructType,
                    tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
     """Read CSV treating any of ``tokens`` as null, then cast to ``schema``.
 
-    Spark's ``nullValue`` option takes a single token, so every column is read as text,
+    Columns are found by their headings, in any order and with other columns between them;
+    spaces, slashes and letter case do not matter (``State/UnionTerritory`` is
+    ``State_UnionTerritory``). A declared column without a heading fails the read. Spark's ``nullValue`` option takes a single token, so every column is read as text,
     the tokens are nulled, and the declared types are applied with ``try_cast``: a cell
     that is not a value of its type becomes null rather than failing the load.
     """
-    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = read_csv(spark, path, text)
+    headings = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    raw = read_csv(spark, path, T.StructType([T.StructField(_plain(h), T.StringType()) for h in headings]))
+    for field in schema.fields:
+        if _plain(field.name) not in raw.columns:
+            raise SchemaMismatch(f"{path}: column {field.name!r} is missing")
     return raw.select(*[
-        null_tokens(F.col(f.name), tokens).try_cast(f.dataType).alias(f.name)
-        if f.dataType != T.StringType() else null_tokens(F.col(f.name), tokens).alias(f.name)
+        null_tokens(F.col(_plain(f.name)), tokens).try_cast(f.dataType).alias(f.name)
         for f in schema.fields])
 
 
+def _plain(heading: str) -> str:
+    return re.sub(r"\W+", "_", heading.strip()).lower()
+
+
+def import_csv(spark: SparkSession, path: str, data_dir: str, name: str) -> DataFrame:
+    """Store the CSV at ``path`` as the known input ``name`` of ``data_dir``, where jobs read it.
+
+    Fails if that table exists. Cells are read as by :func:`read_csv_nulls`.
+    """
+    read_csv_nulls(spark, path, SCHEMAS[name]).write.parquet(table_path(data_dir, name))
+    return read_table(spark, data_dir, name)
+
+
 def request_table(spark: SparkSession, rows: Sequence[dict], schema: T.StructType) -> DataFrame:
     """Scoring requests from form submissions: any number of rows under ``schema``.
 
