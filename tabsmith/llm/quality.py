@@ -213,8 +213,12 @@ def fit_quality_trees(statistics: DataFrame, labels: DataFrame, id_col: str = "d
     Rows whose label is null are left out. None when both labels do not occur.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).dropna()
-    rows = (statistics.join(known, F.col(id_col) == F.col("_id")).select("_label", *COUNTS)
-            .orderBy(F.xxhash64("_id"), *COUNTS).limit(max_rows).toPandas().to_numpy(dtype=np.int64))
+    labelled = statistics.join(known, F.col(id_col) == F.col("_id")).withColumn("_hash", F.xxhash64("_id"))
+    # Without a bound on the hash, every partition would send its own max_rows first rows to the driver.
+    share = min(1.0, 1.2 * max_rows / max(labelled.count(), 1))
+    highest = min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1)
+    rows = (labelled.filter(F.col("_hash") <= highest).orderBy("_hash", *COUNTS)
+            .limit(max_rows).select("_label", *COUNTS).toPandas().to_numpy(dtype=np.int64))
     if len(np.unique(rows[:, 0])) < 2:
         return None
     return fit_trees(features(rows[:, 1:]), rows[:, 0].astype(float), np.array([MONOTONIC.get(f, 0) for f in FEATURES]))

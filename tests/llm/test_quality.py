@@ -6,7 +6,16 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabsmith.llm.quality import COUNTS, MONOTONIC, FEATURES, fit_trees, judge_quality, slice_statistics
+from tabsmith.llm.quality import (
+    COUNTS,
+    FEATURES,
+    MONOTONIC,
+    features,
+    fit_quality_trees,
+    fit_trees,
+    judge_quality,
+    slice_statistics,
+)
 from tabsmith.llm.text_arrays import text_slices
 
 
@@ -63,3 +72,14 @@ def test_judgement_with_odd_rows(spark):
     assert none.count() == 0
     assert set(COUNTS) < set(none.columns)
     assert set(MONOTONIC) < set(FEATURES)
+
+
+def test_fit_on_a_bounded_sample(spark):
+    """Rows made up for the test: long texts are good, and only some of them may be fitted on."""
+    rows = [(k, *([10 + 200 * (k % 2)] * len(COUNTS)), k % 2) for k in range(2000)]
+    table = spark.createDataFrame(rows, ["doc_id", *COUNTS, "quality"]).repartition(7)
+    statistics, labels = table.select("doc_id", *COUNTS), table.select("doc_id", "quality")
+    for most in (300, 5000):
+        model = fit_quality_trees(statistics, labels, max_rows=most)
+        low, high = model.score(features(np.array([[10] * len(COUNTS), [210] * len(COUNTS)])))
+        assert low < 0.1 and high > 0.9
