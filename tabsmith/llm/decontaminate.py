@@ -1,16 +1,16 @@
-"""Benchmark passages in documents, found by latent semantic retrieval.
-
-Passages of the corpus are compared with benchmark items in a latent space: the main
-directions of the passages' TF-IDF matrix, found by a distributed randomised SVD. Only words
-of the benchmark can bring a passage closer to an item, so the matrix has one column per
-such word, and words found in many passages (a share of all, 20 at least) are dropped. Passages that are
-close to an item are then confirmed word by word: the longest common subsequence must
-cover most of the item, its closing words (where the answer stands) included.
+"""Benchmark passages in documents, paraphrased or not.
+
+A document holds an item when a longest common subsequence covers most of the item's words, its
+closing words (where the answer stands) included. Comparing every item with every place of every
+document would take too long, so each item is looked up by its rarest words: enough of them
+that no passage can cover the item without holding several. Which words are rare in the
+corpus decides how many places are compared, never which items are found, so an item may be made
+of common words or stand in any number of documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,10 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.llm.text_arrays import PUNCTUATION, RangeHash, find_words, text_slices
-from tabsmith.operators.lookups import checked_broadcast
-from tabsmith.session import materialize
 
-PASSAGE_WORDS = 32
+SEEDS_HELD = 3
 ITEMS_AT_ONCE = 5_000
 
 
@@ -52,44 +50,6 @@ class Vocabulary:
         return at[known], word[known]
 
 
-def _summed(frame: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], rows: int, width: int) -> np.ndarray:
-    """The sum over all partitions of the ``rows`` x ``width`` matrices that ``partial`` returns.
-
-    Partitions hand over strips of rows, which are added up as they stream into a few tasks.
-    """
-    strip = max(1, 65_536 // width)
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = partial(batches).astype(np.float64).reshape(rows, width)
-        starts = [k for k in range(0, rows, strip) if total[k:k + strip].any()]
-        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int32()),
-                                          pa.array([total[k:k + strip].tobytes() for k in starts], pa.binary())],
-                                         names=["strip", "sums"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                sums[k] = sums.get(k, 0) + np.frombuffer(part)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
-                                          pa.array([x.tobytes() for x in sums.values()], pa.binary())],
-                                         names=["strip", "sums"])
-
-    schema = "strip int, sums binary"
-    total = np.zeros((rows, width))
-    for row in frame.mapInArrow(emit, schema).repartition("strip").mapInArrow(add, schema).collect():
-        part = np.frombuffer(row["sums"]).reshape(-1, width)
-        total[row["strip"]:row["strip"] + len(part)] += part
-    return total
-
-
-def latent_space(gram_times: Callable[[np.ndarray], np.ndarray], rows: int, rank: int) -> np.ndarray:
-    """Orthonormal main directions (columns) of a matrix A, given x -> A'A x, by a randomised range finder."""
-    rank = min(rank, rows)
-    sketch = gram_times(np.random.default_rng(7).normal(size=(rows, rank)))
-    return np.linalg.qr(sketch)[0]
-
-
 def common_words(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
     """Flags of the words of ``item`` in one longest common subsequence with ``passage``."""
     table = np.zeros((len(item) + 1, len(passage) + 1), dtype=np.int32)
@@ -108,136 +68,100 @@ def common_words(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
     return flags
 
 
-def _find_in_block(docs: DataFrame, items: list, rank: int, common_share: float, least_cosine: float,
-                   least_overlap: float, least_answer: float) -> DataFrame:
+class ItemSearch:
+    """Places where documents may hold an item, looked up by the item's rarest words.
+
+    A passage that covers ``least_overlap`` of an item lacks at most the rest of its words. The seeds of
+    an item are its rarest words, as many as may be lacking and ``SEEDS_HELD`` more, so every such
+    passage holds that many seeds.
+    """
+
+    def __init__(self, items: list[np.ndarray], vocabulary: Vocabulary, counts: np.ndarray, least_overlap: float):
+        self.lengths = np.array([len(x) for x in items])
+        self.held = np.zeros(len(items), dtype=np.int64)
+        words, owners = [], []
+        for k, item in enumerate(items):
+            needed = max(1, int(np.argmax(np.arange(len(item) + 1) / len(item) >= least_overlap)))
+            self.held[k] = min(SEEDS_HELD, needed)
+            kinds, times = np.unique(np.searchsorted(vocabulary.words, item), return_counts=True)
+            rarest = np.argsort(counts[kinds], kind="stable")
+            enough = np.searchsorted(np.cumsum(times[rarest]), len(item) - needed + self.held[k]) + 1
+            words.append(kinds[rarest[:enough]])
+            owners.append(np.full(len(words[-1]), k))
+        word, owner = np.concatenate(words), np.concatenate(owners)
+        seeds, seed = np.unique(word, return_inverse=True)
+        self.seeds = Vocabulary(vocabulary.words[seeds])
+        self.owners = owner[np.argsort(seed, kind="stable")]
+        self.first = np.concatenate(([0], np.cumsum(np.bincount(seed))))
+
+    def places(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, item and position in ``hashes`` of passages that hold enough seeds; row r begins at ``first[r]``."""
+        at, seed = self.seeds.find(hashes)
+        times = self.first[seed + 1] - self.first[seed]
+        begin = np.repeat(self.first[seed] - np.cumsum(times) + times, times)
+        item = self.owners[begin + np.arange(len(begin))]
+        at = np.repeat(at, times)
+        row = np.searchsorted(first, at, side="right") - 1
+        order = np.argsort(row * len(self.lengths) + item, kind="stable")
+        row, item, at = row[order], item[order], at[order]
+        last = np.arange(len(at)) + self.held[item] - 1
+        inside = last < len(at)
+        last = np.minimum(last, len(at) - 1)
+        close = inside & (row[last] == row) & (item[last] == item) & (at[last] - at < 2 * self.lengths[item])
+        row, item, at = row[close], item[close], at[close]
+        # Neighbouring places see the same passage; one for every half length of the item is enough.
+        stretch = at // np.maximum(self.lengths[item] // 2, 1)
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(stretch) != 0)
+        return row[new], item[new], at[new]
+
+
+def _find_in_block(docs: DataFrame, items: list, least_overlap: float, least_answer: float) -> DataFrame:
     """Leaks of one block of benchmark items, given as rows of id and text."""
     found = [h[a:b] for _, first, h in word_hashes(pa.array([r[1] for r in items], pa.string()))
              for a, b in zip(first[:-1], first[1:], strict=True)]
     vocabulary = Vocabulary(np.unique(np.concatenate(found)))
     n_words, id_type = len(vocabulary.words), docs.schema[0].dataType.simpleString()
 
-    def passages_with(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(n_words + 1)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(n_words, dtype=np.int64)
         for batch in batches:
-            for _, _, hashes in word_hashes(batch.column(1)):
-                at, word = vocabulary.find(hashes)
-                pairs = np.unique(at // PASSAGE_WORDS * n_words + word)
-                counts[:n_words] += np.bincount(pairs % n_words, minlength=n_words)
-                counts[n_words] += len(hashes) / PASSAGE_WORDS
-        return counts
-
-    counts = _summed(docs, passages_with, n_words + 1, 1)[:, 0]
-    idf = np.log((counts[-1] + 2) / (counts[:-1] + 1))
-    idf[counts[:-1] > max(common_share * counts[-1], 20)] = 0
-
-    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Documents that hold telling words of the benchmark, with the place of each."""
-        for batch in batches:
-            for row, first, hashes in word_hashes(batch.column(1)):
-                at, word = vocabulary.find(hashes)
-                at, word = at[idf[word] > 0], word[idf[word] > 0]
-                bounds = np.searchsorted(at, first)
-                at = at - np.repeat(first[:-1], np.diff(bounds))
-                hits = pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(first) - 1),
-                     *(pa.ListArray.from_arrays(bounds.astype(np.int32), x.astype(np.int32)) for x in (at, word))],
-                    names=["id", "at", "word"])
-                yield hits.filter(pa.array(np.diff(bounds) > 0))
-
-    hits = materialize(docs.mapInArrow(telling, f"id {id_type}, at array<int>, word array<int>"), "benchmark-words")
-
-    def lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, place and word of every telling word of a batch."""
-        at, word = batch.column(1), batch.column(2)
-        row = np.repeat(np.arange(batch.num_rows), np.diff(at.offsets.to_numpy()))
-        return row, at.flatten().to_numpy(), word.flatten().to_numpy()
-
-    def gram_times(x: np.ndarray) -> np.ndarray:
-        weighted = (x * idf[:, None]).astype(np.float32)
-
-        def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            total = np.zeros(x.shape)
-            for batch in batches:
-                row, at, word = lists(batch)
-                if len(row):
-                    _, first, passage = np.unique(row.astype(np.int64) << 32 | at // PASSAGE_WORDS,
-                                                  return_index=True, return_inverse=True)
-                    latent = np.add.reduceat(weighted[word], first)[passage]
-                    order = np.argsort(word, kind="stable")
-                    kinds, begin = np.unique(word[order], return_index=True)
-                    total[kinds] += np.add.reduceat(latent[order], begin)
-            return total
-
-        return _summed(hits, partial, *x.shape) * idf[:, None]
-
-    space = (latent_space(gram_times, n_words, rank) * idf[:, None]).astype(np.float32)
-    lengths = np.array([len(x) for x in found])
-
-    def unit(x: np.ndarray) -> np.ndarray:
-        return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-
-    wanted = unit(np.array([space[np.searchsorted(vocabulary.words, x)].sum(axis=0) for x in found], dtype=np.float32))
-
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Passages that begin at a telling word and lie close to an item."""
-        for batch in batches:
-            row, at, word = lists(batch)
-            place = row.astype(np.int64) << 32 | at
-            sums = np.concatenate((np.zeros((1, space.shape[1])), np.cumsum(space[word], axis=0, dtype=np.float64)))
-            rows, items_, places = [], [], []
-            for size in np.unique(-(-lengths // 16) * 16):  # items of similar length share passages of that length
-                own = np.flatnonzero(-(-lengths // 16) * 16 == size)
-                ends = np.searchsorted(place, place + size)
-                full = np.flatnonzero(ends - np.arange(len(place)) >= 2)
-                for k in range(0, len(full), 20_000):
-                    begin = full[k:k + 20_000]
-                    passage, item = np.nonzero(unit(sums[ends[begin]] - sums[begin]) @ wanted[own].T >= least_cosine)
-                    rows.append(row[begin[passage]])
-                    items_.append(own[item])
-                    places.append(at[begin[passage]])
-            rows, items_, places = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (rows, items_, places))
-            _, one = np.unique(np.stack((rows, items_, places // 16)), axis=1, return_index=True)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows[one])), pa.array(items_[one].astype(np.int32)),
-                 pa.array(places[one].astype(np.int32))], names=["id", "item", "at"])
+            for _, _, hashes in word_hashes(batch.column(0)):
+                times += np.bincount(vocabulary.find(hashes)[1], minlength=n_words)
+        held = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(times[held])], names=["word", "times"])
 
-    close = materialize(hits.mapInArrow(near, f"id {id_type}, item int, at int").groupBy("id").agg(
-        F.collect_list(F.struct("item", "at")).alias("near")), "near-passages")
+    counts = np.zeros(n_words, dtype=np.int64)
+    for row in docs.select("text").mapInArrow(count, "word int, times long").groupBy("word").agg(F.sum("times")).collect():
+        counts[row[0]] = row[1]
+    search = ItemSearch(found, vocabulary, counts, least_overlap)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, items_, shares, answers = [], [], [], []
-            passages = batch.column(2).to_pylist()
-            for row, first, hashes in word_hashes(batch.column(1)):
-                for k in range(len(first) - 1):
-                    text, best = hashes[first[k]:first[k + 1]], {}
-                    for x in passages[row + k]:
-                        item = found[x["item"]]
-                        passage = text[max(0, x["at"] - len(item)):x["at"] + 2 * len(item)]
-                        if np.isin(item, passage).mean() < least_overlap:
-                            continue  # no subsequence can be longer than the words in common
-                        common = common_words(item, passage)
-                        closing = common[-max(1, len(item) // 4):]
-                        best[x["item"]] = max(best.get(x["item"], (0, 0)), (common.mean(), closing.mean()))
-                    for item, (share, answer) in best.items():
-                        if share >= least_overlap and answer >= least_answer:
-                            rows.append(row + k)
-                            items_.append(item)
-                            shares.append(share)
-                            answers.append(answer)
+            best: dict[tuple[int, int], tuple[float, float]] = {}
+            for begin, first, hashes in word_hashes(batch.column(1)):
+                for row, k, at in zip(*(x.tolist() for x in search.places(hashes, first)), strict=True):
+                    item = found[k]
+                    passage = hashes[max(first[row], at - len(item)):min(first[row + 1], at + 2 * len(item))]
+                    if np.isin(item, passage).mean() < least_overlap:
+                        continue  # no subsequence can be longer than the words in common
+                    common = common_words(item, passage)
+                    shares = common.mean(), common[-max(1, len(item) // 4):].mean()
+                    if shares[0] >= least_overlap and shares[1] >= least_answer:
+                        best[begin + row, k] = max(best.get((begin + row, k), shares), shares)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items_, pa.int32()),
-                 pa.array(shares, pa.float64()), pa.array(answers, pa.float64())], names=["id", "item", "overlap", "answer"])
+                [batch.column(0).take(pa.array([row for row, _ in best], pa.int64())), pa.array([k for _, k in best], pa.int32()),
+                 *(pa.array([shares[x] for shares in best.values()], pa.float64()) for x in (0, 1))],
+                names=["id", "item", "overlap", "answer"])
 
-    leaks = docs.join(checked_broadcast(close), "id").select("id", "text", "near").mapInArrow(
-        confirm, f"id {id_type}, item int, overlap double, answer double")
+    leaks = docs.mapInArrow(confirm, f"id {id_type}, item int, overlap double, answer double")
     names = F.array(*(F.lit(r[0]) for r in items))
     return leaks.select("id", F.element_at(names, F.col("item") + 1).alias("item_id"), "overlap", "answer")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text", rank: int = 64, common_share: float = 3e-4,
-               least_cosine: float = 0.5, least_overlap: float = 0.6, least_answer: float = 0.5) -> DataFrame:
+               item_col: str = "item_id", item_text_col: str = "text", least_overlap: float = 0.6,
+               least_answer: float = 0.5) -> DataFrame:
     """Pairs of document and benchmark item whose text the document holds, paraphrased or not.
 
     Columns: ``id_col``, ``item_id``, ``overlap`` (share of the item's words in the longest common
@@ -253,7 +177,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     for k in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
         if rows:
-            found.append(_find_in_block(docs, rows, rank, common_share, least_cosine, least_overlap, least_answer))
+            found.append(_find_in_block(docs, rows, least_overlap, least_answer))
     if not found:
         found = [docs.limit(0).select("id", F.lit(None).cast(items.schema[0].dataType).alias("item_id"),
                                       F.lit(0.0).alias("overlap"), F.lit(0.0).alias("answer"))]

@@ -113,3 +113,13 @@ def test_leaks_exact_and_paraphrased(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
     assert find_leaks(docs.limit(0), benchmark).count() == 0
     assert common_words(np.array([1, 2, 3, 4]), np.array([9, 1, 3, 8, 4])).tolist() == [True, False, True, True]
+
+
+def test_leaks_of_an_item_that_many_documents_hold(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6))
+    items = [" ".join(word() for _ in range(30)) for _ in range(3)]
+    rows = [(k, " ".join([*(word() for _ in range(60)), *items[:1] * (k % 3 == 0), word()])) for k in range(300)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    leaks = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in leaks} == {(k, 0) for k in range(0, 300, 3)}
