@@ -123,3 +123,21 @@ def test_leaks_of_an_item_that_many_documents_hold(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     leaks = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in leaks} == {(k, 0) for k in range(0, 300, 3)}
+
+
+def test_leaks_of_items_made_of_common_words(spark):
+    rng = random.Random(5)
+    common = ["".join(rng.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(400)]
+    plain = rng.sample(common, 30)
+    marked = rng.sample(common, 30)
+    marked[3:24:4] = [f"rare{k}" for k in range(6)]
+    reworded = [w if w in common else "other" for w in marked]
+    held = {7: (plain, 0), 8: (marked, 1), 9: (reworded, 1)}
+    rows = []
+    for k in range(300):
+        words = rng.choices(common, k=200)
+        words[50:50] = held[k][0] if k in held else []
+        rows.append((k, " ".join(words)))
+    benchmark = spark.createDataFrame([(0, " ".join(plain)), (1, " ".join(marked))], "item_id long, text string")
+    leaks = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in leaks} == {(k, item) for k, (_, item) in held.items()}
