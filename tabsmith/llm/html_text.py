@@ -4,7 +4,8 @@ The page is read into a tree of block elements. The density of a block is its ch
 per tag, lowered by the part of the text that stands in links. The block whose children have
 the largest sum of densities holds the article; from there the choice climbs towards the
 body while the enclosing block is still denser than the body as a whole. Navigation, adverts,
-forms, reader comments and the like are left out of the tree wherever they stand.
+forms, reader comments and the like are left out of the tree wherever they stand, unless the
+article itself stands in them: pages wrap it in forms and in blocks named after their layout.
 """
 
 from __future__ import annotations
@@ -27,13 +28,14 @@ _BLOCKS = frozenset("""html body address article aside blockquote center dd deta
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol option p pre section summary
     table tbody td tfoot th thead tr ul caption""".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_LEFT_OUT = frozenset("nav footer aside form menu dialog button select head object".split())
+_LEFT_OUT = frozenset("nav footer aside menu dialog button select head object".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
            "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _SCOPES = {"li": ("ul", "ol", "menu"), "tr": ("table",), "td": ("table", "tr"), "th": ("table", "tr"),
            "dt": ("dl",), "dd": ("dl",)}
-_ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?(?:false|until))|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 # Words in a class, id or role that mark what does not belong to an article.
 _MARKS = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion sidebar
     comment comments disqus cookie cookies consent gdpr notice notices alert banner popup modal nav navbar navigation
@@ -42,7 +44,8 @@ _MARKS = frozenset("""ad ads adv advert adverts advertisement advertising sponso
 
 
 class _Block:
-    __slots__ = ("tag", "parent", "children", "chars", "links", "tags", "link_tags", "parts", "skip", "density")
+    __slots__ = ("tag", "parent", "children", "chars", "links", "tags", "link_tags", "parts", "skip", "density", "marked", "size",
+                 "titled")
 
     def __init__(self, tag: str, parent: _Block | None, skip: bool):
         self.tag, self.parent, self.skip = tag, parent, skip
@@ -50,23 +53,72 @@ class _Block:
         self.parts: list[str | _Block] = []
         self.chars = self.links = self.link_tags = 0
         self.tags, self.density = 1, 0.0
+        self.marked = self.titled = False
+        self.size = 0
 
 
-def _left_out(tag: str, attributes: str, inside_article: bool) -> bool:
+def _left_out(tag: str, attributes: dict[str, str], inside_article: bool) -> bool:
+    """Whether a block is left out whatever it holds."""
     if tag in _LEFT_OUT or tag == "header" and not inside_article:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    if _HIDDEN.search(attributes):
+    return (not attributes.get("hidden", "false").lower().startswith(("false", "until"))
+            or attributes.get("aria-hidden", "").strip().lower() == "true"
+            or _NOT_SHOWN.search(attributes.get("style", "")) is not None)
+
+
+def _marked(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether a block is left out unless it belongs to the article."""
+    if tag == "form":
         return True
-    values = " ".join(a or b or c for _, a, b, c in _ATTRIBUTE.findall(attributes))
+    if tag in _HEADINGS or tag in ("html", "body", "article", "main"):
+        return False
+    values = " ".join(attributes[x] for x in ("class", "id", "role") if x in attributes)
     return bool(values) and not _MARKS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", values).lower()))
 
 
+def _above(block: _Block) -> Iterator[_Block]:
+    while block.parent is not None:
+        block = block.parent
+        yield block
+
+
+def _leave_out_marked(root: _Block) -> None:
+    """Set ``skip`` for marked blocks, save those that hold the article and the sections within it."""
+    order, todo = [], [root]
+    while todo:
+        block = todo.pop()
+        if not block.skip:
+            order.append(block)
+            todo += reversed(block.children)
+    for block in reversed(order):
+        block.size += block.chars
+        block.titled |= block.tag == "h1"
+        if block.parent is not None:
+            block.parent.size += block.size
+            block.parent.titled |= block.titled
+    articles = [b for b in order if b.tag in ("article", "main") and b.size]
+    # Comments and teasers may be article elements too, so one outside all marked blocks goes first.
+    article = max([b for b in articles if not any(x.marked for x in _above(b))] or articles, key=lambda b: b.size, default=root)
+    for block in _above(article):
+        block.marked = False
+    outer = {id(x) for b in articles for x in _above(b)}
+    for block in order:
+        if not block.marked:
+            continue
+        around = next((x for x in _above(block) if x.tag in ("article", "main")), None)
+        if block.tag == "section" and around is not None and (around.tag == "article" or id(around) not in outer):
+            continue
+        # A wrapper holds most of the text with its title, or nearly all; comments may be long, but not that.
+        share = 0.5 if block.tag == "form" or block.titled else 0.9
+        block.skip = not (block.size > share * article.size and (article is root or article in _above(block)))
+
+
 def _tree(page: str) -> _Block:
-    """Blocks of the page with their text; ``skip`` marks blocks that are left out with all they hold."""
+    """Blocks of the page with their text; ``skip`` flags blocks that are left out with all they hold."""
     root = current = _Block("html", None, False)
-    at, links, articles = 0, 0, 0
+    at, links, marked = 0, 0, False
     while at < len(page):
         found = _TOKEN.search(page, at)
         text = page[at:found.start()] if found else page[at:]
@@ -109,8 +161,12 @@ def _tree(page: str) -> _Block:
                 current = opened.parent
             if name in ("html", "body"):
                 continue
-            articles = _inside(current)
-            block = _Block(name, current, current.skip or _left_out(name, attributes, articles))
+            values: dict[str, str] = {}
+            for key, *value in _ATTRIBUTE.findall(attributes):
+                values.setdefault(key.lower(), "".join(value))
+            block = _Block(name, current, current.skip or _left_out(name, values, _inside(current)))
+            block.marked = not block.skip and _marked(name, values)
+            marked |= block.marked
             current.children.append(block)
             current.parts.append(block)
             if name not in _VOID:
@@ -122,6 +178,8 @@ def _tree(page: str) -> _Block:
             elif name == "br":
                 current.parts.append(" ")
             current.tags += 1
+    if marked:
+        _leave_out_marked(root)
     return root
 
 

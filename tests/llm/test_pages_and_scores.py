@@ -30,6 +30,20 @@ def test_article_without_its_surroundings(spark):
         (1, want, len(want)), (2, "", 0), (None, "", 0), (1, want, len(want)), (4, "a < b", 5)]
 
 
+def test_article_inside_marked_blocks():
+    text = LONG.strip()
+    article, want = f"<article><h1>T</h1><p>{LONG}</p></article>", f"T\n{text}"
+    for wrapper in ('div style="overflow:hidden"', 'div class="overflow-hidden"', 'div class="has-sidebar"', "form"):
+        assert main_text(f"<{wrapper}>{article}<div class=sidebar>Side</div></{wrapper.split()[0]}>") == want
+    assert main_text(f"<form><div><h1>T</h1><p>{LONG}</p></div></form>") == want
+    section = '<section id="related-work"><h2 id="search-results">Results</h2><p>More.</p></section>'
+    assert main_text(article.replace("</article>", section + "</article>")) == f"{want}\nResults\nMore."
+    for hidden in ("hidden", 'aria-hidden="true"', 'style="color:red; display: none"'):
+        assert main_text(article.replace("</article>", f"<div {hidden}>No</div></article>")) == want
+    comments = f"<div id=comments><article><p>{LONG * 3}</p></article></div>"
+    assert main_text(article + comments) == want
+
+
 def test_archives_return_every_page(spark):
     pages = [(k, f"http://www.h{k % 3}.example.com/p?{k}", f"<p>{k // 2} é</p>" if k % 7 else "same", "x") for k in range(60)]
     pages += [(60, None, None, "x"), (61, "http://a.example/", "", None)]
