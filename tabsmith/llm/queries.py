@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.llm.decontaminate import find_leaks
+from tabsmith.llm.exact_copies import exact_copies
+from tabsmith.llm.filter_audit import audit_filters
 from tabsmith.llm.html_text import extract_main_text
+from tabsmith.llm.middle_infill import infill_texts, restore_texts
 from tabsmith.llm.packing import pack_documents
 from tabsmith.llm.quality import judge_quality
 from tabsmith.llm.repeated_text import remove_repeats
@@ -96,3 +99,21 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, paraphrased or not."""
     return find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, and the text restored from it."""
+    texts = restore_texts(infill_texts(read(spark, data_dir, "documents")))
+    return texts.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def copied_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those with exactly the same text."""
+    docs = read(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    return exact_copies(docs, other_cols=["text_sha256"])
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes in every order of the five, for every language."""
+    return audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
