@@ -12,14 +12,22 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabsmith.sources.schemas import SCHEMAS
 
-# Cells that the epidemic feeds use for "no value", besides SQL null.
-DEFAULT_NULL_TOKENS = ("", "-", "NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A", "n/a")
+# Cells that mean "no value" in a source file; the daily report files also write a dash.
+EMPTY_CELL = ("",)
+REPORT_NULLS = ("", "-")
+REPORT_TABLES = ("case_reports", "testing_reports", "vaccination_reports")
+
+# The shape of a cell that holds a number; a cast alone would also take text such as ``1d``.
+NUMBER_SHAPES = {
+    T.LongType(): r"^\s*[+-]?[0-9]+\s*\z",
+    T.DoubleType(): r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z",
+}
 
 
 class SchemaMismatch(TypeError):
@@ -57,38 +65,57 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV with a header row; doubled quotes inside quoted fields are unescaped.
 
-    With no schema, types are inferred (one extra pass over the data); with one, it is
-    applied as declared. Load errors propagate.
+    Quoted cells may hold line breaks, so a file can only be read from its beginning: each file
+    is one task, and a large input should come as many files. With no schema, types are inferred
+    (one extra pass over the data); with one, it is applied as declared. Load errors propagate.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
+    reader = _csv_reader(spark)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
 
 
-def null_tokens(column: Column, tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> Column:
-    """Null out cells equal to one of ``tokens`` (after trimming)."""
-    return F.when(F.trim(column).isin(list(tokens)), F.lit(None)).otherwise(column)
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("mode", "FAILFAST"))
+
+
+def typed_cell(column: Column, dtype: T.DataType, name: str,
+               tokens: Iterable[str] = EMPTY_CELL) -> Column:
+    """A text cell as a value of ``dtype``: null for one of ``tokens``, which match the whole cell.
+
+    Any other cell that is no value of the type fails the job; text stays as it is.
+    """
+    cell = F.when(~column.isin(list(tokens)), column)
+    if dtype == T.StringType():
+        return cell
+    value = F.when(cell.rlike(NUMBER_SHAPES[dtype]), F.trim(cell).try_cast(dtype))
+    bad = F.raise_error(F.concat(F.lit(f"column {name}: not a {dtype.simpleString()}: '"), cell, F.lit("'")))
+    return F.when(cell.isNull(), F.lit(None).cast(dtype)).when(value.isNull(), bad).otherwise(value)
 
 
 def read_csv_nulls(spark: SparkSession, path: str, schema: T.StructType,
-                   tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
-    """Read CSV treating any of ``tokens`` as null, then cast to ``schema``.
+                   tokens: Sequence[str] = EMPTY_CELL) -> DataFrame:
+    """Read CSV under ``schema`` (text, bigint and double columns); cells equal to a token are null.
 
     Columns are found by their headings, in any order and with other columns between them;
     spaces, slashes and letter case do not matter (``State/UnionTerritory`` is
-    ``State_UnionTerritory``). A declared column without a heading fails the read. Spark's ``nullValue`` option takes a single token, so every column is read as text,
-    the tokens are nulled, and the declared types are applied with ``try_cast``: a cell
-    that is not a value of its type becomes null rather than failing the load.
+    ``State_UnionTerritory``). A declared column without a heading fails the read, and so does a
+    cell that does not fit its column. All other text arrives unchanged. Spark's ``nullValue``
+    option takes a single token, so every column is read as text and typed here.
     """
-    headings = spark.read.option("header", True).option("escape", '"').csv(path).columns
-    raw = read_csv(spark, path, T.StructType([T.StructField(_plain(h), T.StringType()) for h in headings]))
+    # Left to find the line ending itself, the parser rewrites line breaks inside cells.
+    reader = _csv_reader(spark).option("lineSep", "\n")
+    found = reader.csv(path).columns
+    headings = [_plain(h) for h in found]
     for field in schema.fields:
-        if _plain(field.name) not in raw.columns:
+        if _plain(field.name) not in headings:
             raise SchemaMismatch(f"{path}: column {field.name!r} is missing")
-    return raw.select(*[
-        null_tokens(F.col(_plain(f.name)), tokens).try_cast(f.dataType).alias(f.name)
-        for f in schema.fields])
+    raw = reader.schema(T.StructType([T.StructField(h, T.StringType()) for h in headings])).csv(path)
+    if found[-1].endswith("\r"):  # lines end in CR LF, and the last cell of each took the CR
+        raw = raw.withColumn(headings[-1], F.regexp_replace(headings[-1], r"\r\z", ""))
+    return raw.select(*[typed_cell(F.col(_plain(f.name)), f.dataType, f.name, tokens).alias(f.name)
+                        for f in schema.fields])
 
 
 def _plain(heading: str) -> str:
@@ -98,9 +125,11 @@ def _plain(heading: str) -> str:
 def import_csv(spark: SparkSession, path: str, data_dir: str, name: str) -> DataFrame:
     """Store the CSV at ``path`` as the known input ``name`` of ``data_dir``, where jobs read it.
 
-    Fails if that table exists. Cells are read as by :func:`read_csv_nulls`.
+    Fails if that table exists. Cells are read as by :func:`read_csv_nulls`: an empty cell is
+    null, and in the three daily report files a dash is too.
     """
-    read_csv_nulls(spark, path, SCHEMAS[name]).write.parquet(table_path(data_dir, name))
+    tokens = REPORT_NULLS if name in REPORT_TABLES else EMPTY_CELL
+    read_csv_nulls(spark, path, SCHEMAS[name], tokens).write.parquet(table_path(data_dir, name))
     return read_table(spark, data_dir, name)
 
 

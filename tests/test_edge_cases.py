@@ -33,7 +33,7 @@ def test_csv_null_tokens(spark, tmp_path):
     path = tmp_path / "c.csv"
     path.write_text('x\n-\n""\nNA\n-5\n')
     schema = T.StructType([T.StructField("x", T.LongType())])
-    got = [r.x for r in read_csv_nulls(spark, str(path), schema).collect()]
+    got = [r.x for r in read_csv_nulls(spark, str(path), schema, tokens=("", "-", "NA")).collect()]
     assert got == [None, None, None, -5]
 
 

@@ -1,13 +1,15 @@
 """Tables and fitted state that callers name can be read again; inputs can come from CSV."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tabsmith.jobs import epidemic, loans, passengers
+from tabsmith.jobs.intake import import_sources
 from tabsmith.plans import epidemic as epidemic_plan
 from tabsmith.plans.loans import LoanRiskModel, score_loan_requests
 from tabsmith.plans.passengers import SurvivalModel, score_survival_requests
-from tabsmith.sources.readers import SchemaMismatch, import_csv
+from tabsmith.sources.readers import SchemaMismatch, import_csv, read_table
 
 
 def test_saved_survival_model_scores_as_fitted(spark, small_dir, tmp_path):
@@ -79,3 +81,43 @@ def test_jobs_start_from_csv_with_source_headings(spark, tmp_path):
 
     with pytest.raises(SchemaMismatch, match="Updated_On"):
         import_csv(spark, str(source), tables, "vaccination_reports")
+
+
+def passenger_file(folder, *names, age="3", ending="\n"):
+    """A passenger file made up for the test, one row per name."""
+    lines = ["PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"]
+    lines += [f'{k},0,1,"{n}",male,{age},0,0,NA,1.5,-,""' for k, n in enumerate(names)]
+    folder.mkdir()
+    (folder / "rows.csv").write_bytes((ending.join(lines) + ending).encode())
+    return str(folder)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_imported_text_is_unchanged(spark, tmp_path, ending):
+    # Names made up for the test.
+    names = ["two\nlines", "two\r\nlines", "return\rhere", " outer spaces ", "back\\slash\\", "é, ß", "NA", "-", "#", "'",
+             'doubled ""quotes""', '""', "\\", "tab\there", "ends with break\n"]
+    totals = import_sources(spark, {"passengers": passenger_file(tmp_path / "csv", *names, ending=ending)},
+                            str(tmp_path / "out"))
+    rows = read_table(spark, str(tmp_path / "out"), "passengers").orderBy("PassengerId").collect()
+    names = [n.replace('""', '"') for n in names]
+    assert [r.Name for r in rows] == names
+    assert {(r.Ticket, r.Cabin, r.Embarked, r.Age) for r in rows} == {("NA", "-", None, 3.0)}
+    got = {r.column_name: (r.table_name, r.rows, r.nulls, r.total) for r in totals.collect()}
+    n = len(names)
+    assert len(got) == 12
+    assert got["Name"] == ("passengers", n, 0, sum(map(len, names)))
+    assert got["Embarked"] == ("passengers", n, n, 0.0)
+    assert got["Fare"] == ("passengers", n, 0, 1.5 * n)
+
+
+@pytest.mark.parametrize("age", ["old", "-", "1d", "1,5", "0x1", "NA"])
+def test_a_cell_of_another_type_fails_the_import(spark, tmp_path, age):
+    source = passenger_file(tmp_path / "csv", "A", age=f'"{age}"')
+    with pytest.raises(PySparkException):
+        import_csv(spark, source, str(tmp_path / "out"), "passengers")
+
+
+def test_import_of_a_file_without_rows(spark, tmp_path):
+    totals = import_sources(spark, {"passengers": passenger_file(tmp_path / "csv")}, str(tmp_path / "out"))
+    assert {(r.rows, r.nulls, r.total) for r in totals.collect()} == {(0, 0, 0.0)}
