@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.operators.encode import dummies_long, fit_levels
+from tabsmith.operators.encode import dummies_long, level_row
 from tabsmith.operators.impute import mode_value
 from tabsmith.operators.lookups import attach_scalar, checked_broadcast
 from tabsmith.operators.split import stratified_split
@@ -98,12 +98,12 @@ def port_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _passengers(spark, data_dir)
     filled = attach_scalar(df, mode_value(df, "Embarked")).select(
         "PassengerId", F.coalesce("Embarked", "mode").alias("port"))
-    return dummies_long(filled, ["PassengerId"], F.col("port"), fit_levels(filled, "port"))
+    return dummies_long(filled, ["PassengerId"], F.col("port"), level_row(filled, "port"))
 
 
 def title_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     titled = plan.title_columns(_passengers(spark, data_dir))
-    return dummies_long(titled, ["PassengerId"], F.col("title"), fit_levels(titled, "title"))
+    return dummies_long(titled, ["PassengerId"], F.col("title"), level_row(titled, "title"))
 
 
 def family_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def survival_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survival_feature_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.fitted_items(plan.fit_survival_state(_labelled(spark, data_dir)), spark)
+    return plan.fitted_items(plan.fit_survival_state(_labelled(spark, data_dir)))
 
 
 def validate_survival_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsmith.session import materialize
+
 
 def exact_group_medians(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """Exact median of ``value`` per group (mean of the middle two for even counts).
 
-    Built from a histogram: rows are counted per (group, value) with a map-side partial
-    aggregate, then cumulative counts over each group's distinct values locate the middle
-    ranks. Memory per task is bounded by the number of distinct values in a group, not by
-    its row count, so a group holding most of the rows is still cheap. Rows with a null key
-    or value are ignored; a group with no known value is absent.
+    Rows are counted per (group, value) with a map-side partial aggregate, and these counts are
+    sorted by group and value over many tasks. How many rows each task holds of a group tells
+    which task has the middle ones, and only there are values ranked. So neither the rows nor the
+    distinct values of one group have to fit in a task. Rows with a null key or value are
+    ignored; a group with no known value is absent.
 
     Returns ``keys..., n, median``.
     """
@@ -23,14 +25,22 @@ def exact_group_medians(df: DataFrame, value: str, keys: Sequence[str]) -> DataF
     known = df.where(F.col(value).isNotNull())
     for k in keys:
         known = known.where(F.col(k).isNotNull())
-    hist = known.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    hist = hist.select(*keys, value, F.sum("_c").over(running).alias("_cum"),
-                       F.sum("_c").over(whole).alias("n"))
-    lower = F.floor((F.col("n") + 1) / 2)
-    upper = F.floor(F.col("n") / 2) + 1
-    return hist.groupBy(*keys, "n").agg(
+    counts = known.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Stored, so that a retried task cannot draw other ranges.
+    counts = materialize(counts.repartitionByRange(*keys, value)
+                         .withColumn("_range", F.spark_partition_id()), "value-counts")
+
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    held = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_held"))
+    held = held.select(*keys, "_range", "_held", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"),
+                       F.sum("_held").over(Window.partitionBy(*keys)).alias("n"))
+    lower, upper = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    middle = held.where((F.col("_before") < upper) & (lower <= F.col("_before") + F.col("_held"))).drop("_held")
+
+    running = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.join(middle, [*keys, "_range"]).withColumn(
+        "_cum", F.col("_before") + F.sum("_c").over(running))
+    return ranked.groupBy(*keys, "n").agg(
         ((F.min(F.when(F.col("_cum") >= lower, F.col(value)))
           + F.min(F.when(F.col("_cum") >= upper, F.col(value)))) / 2).alias("median"))
 

@@ -8,33 +8,34 @@ IsAlone, the ``Title_*`` dummies (titles from names, rare ones grouped) and
 FarePerPerson. Dummies cover the fitted levels except the smallest.
 
 Everything learned from data (group medians, the port mode, the two level lists) is a
-:class:`SurvivalState`: a few small values fitted once and then used as literals, so
-feature building and scoring are map-only projections, and a request is scored with the
-state fitted on the manifest, never refitted on the requests themselves.
+:class:`SurvivalState`: two stored tables fitted once. Rows look their median up in one of them,
+so there may be any number of groups, and a request is scored with the state fitted on the
+manifest, never refitted on the requests themselves.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabsmith.functions.codes import map_codes
 from tabsmith.functions.formatting import format_percent, label_prediction
 from tabsmith.functions.text import extract_title, group_title
-from tabsmith.operators.encode import dummy_pairs, fit_levels
-from tabsmith.operators.impute import exact_group_medians, mode_value
+from tabsmith.operators.encode import but_first, dummy_pairs
+from tabsmith.operators.impute import exact_group_medians
 from tabsmith.operators.logistic import LogisticModel, fit_logistic, predict, sigmoid
+from tabsmith.operators.lookups import attach_scalar, checked_broadcast
+from tabsmith.operators.published import load_published, publish
 from tabsmith.operators.validate import choice_failure, errors_column, range_failure
+from tabsmith.session import materialize
 
 SEX_CODES = {"male": 0, "female": 1}
 PORTS = ("C", "Q", "S")
 SURVIVED_LABEL = "Survived"
 DIED_LABEL = "Did Not Survive"
-MAX_MEDIAN_GROUPS = 100_000
 
 PASSENGER_COLUMNS = ["PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp",
                      "Parch", "Ticket", "Fare", "Cabin", "Embarked"]
@@ -103,27 +104,31 @@ def family_columns(size: Column, fare: Column) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class SurvivalState:
-    """Values fitted on the manifest that feature building reuses."""
-
-    medians: tuple[tuple[str, int, float], ...]
-    port_mode: str | None
-    ports: tuple[str, ...]
-    titles: tuple[str, ...]
-
-    def median_age(self) -> Column:
-        """The fitted median for the row's (Sex, Pclass); null if the group is unknown."""
-        if not self.medians:
-            return F.lit(None).cast("double")
-        lookup = F.create_map(*[x for sex, pclass, med in self.medians
-                                for x in (F.struct(F.lit(sex).alias("s"),
-                                                   F.lit(pclass).cast("bigint").alias("p")),
-                                          F.lit(med))])
-        key = F.struct(F.col("Sex").alias("s"), F.col("Pclass").cast("bigint").alias("p"))
-        return F.when(F.col("Sex").isNotNull() & F.col("Pclass").isNotNull(),
-                      F.try_element_at(lookup, key))
-
-    def filled_port(self) -> Column:
-        return F.coalesce(F.col("Embarked"), F.lit(self.port_mode).cast("string"))
+    """Values fitted on the manifest that feature building reuses.
+
+    ``medians`` has a row per (Sex, Pclass) group, ``levels`` a single one: ``port_mode`` and the
+    sorted ``ports`` and ``titles``. The level lists are read only to fit or apply a model, which
+    has a coefficient for each.
+    """
+
+    medians: DataFrame
+    levels: DataFrame
+
+    @cached_property
+    def median_groups(self) -> int:
+        return self.medians.count()
+
+    @cached_property
+    def port_mode(self) -> str | None:
+        return self.levels.select("port_mode").first()[0]
+
+    @cached_property
+    def ports(self) -> tuple[str, ...]:
+        return tuple(self.levels.select("ports").first()[0])
+
+    @cached_property
+    def titles(self) -> tuple[str, ...]:
+        return tuple(self.levels.select("titles").first()[0])
 
     def dummy_pairs(self, port: Column, title: Column) -> list[tuple[str, Column]]:
         return dummy_pairs(port, self.ports, "Embarked_") + dummy_pairs(title, self.titles, "Title_")
@@ -135,33 +140,30 @@ class SurvivalState:
                 *[f"Title_{t}" for t in self.titles[1:]],
                 "FarePerPerson")
 
-    def to_json(self) -> str:
-        return json.dumps({"medians": self.medians, "port_mode": self.port_mode,
-                           "ports": self.ports, "titles": self.titles})
-
-    @classmethod
-    def from_json(cls, text: str) -> "SurvivalState":
-        d = json.loads(text)
-        return cls(tuple(tuple(m) for m in d["medians"]), d["port_mode"],
-                   tuple(d["ports"]), tuple(d["titles"]))
-
 
 def age_medians(df: DataFrame) -> DataFrame:
     return exact_group_medians(df, "Age", ["Sex", "Pclass"])
 
 
+def fit_levels_and_mode(df: DataFrame) -> DataFrame:
+    """One row: the most frequent port (smallest on a tie) and the sorted ports and titles.
+
+    All three come from one count per port and title. Missing ports take the mode, so the filled
+    column has no other levels than the known ports.
+    """
+    title = group_title(extract_title(F.col("Name")))
+    per_port = (df.groupBy("Embarked", title.alias("title")).agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("Embarked").agg(F.sum("n").alias("n"), F.collect_set("title").alias("titles")))
+    return per_port.agg(
+        F.min_by("Embarked", F.when(F.col("Embarked").isNotNull(), F.struct(-F.col("n"), "Embarked"))).alias("port_mode"),
+        F.array_sort(F.collect_set("Embarked")).alias("ports"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("titles")))).alias("titles"))
+
+
 def fit_survival_state(df: DataFrame) -> SurvivalState:
     """Fit medians, port mode and level lists over ``df`` (repeated rows count)."""
-    medians = age_medians(df).limit(MAX_MEDIAN_GROUPS + 1).collect()
-    if len(medians) > MAX_MEDIAN_GROUPS:
-        raise ValueError("too many (Sex, Pclass) groups for a fitted median table")
-    mode = mode_value(df, "Embarked").first()["mode"]
-    filled = df.select(F.coalesce(F.col("Embarked"), F.lit(mode).cast("string")).alias("port"))
-    ports = fit_levels(filled, "port")
-    titles = fit_levels(title_columns(df), "title")
-    med = tuple(sorted(((r["Sex"], int(r["Pclass"]), float(r["median"])) for r in medians),
-                       key=lambda t: (t[0].encode("utf-8"), t[1])))
-    return SurvivalState(med, mode, tuple(ports), tuple(titles))
+    return SurvivalState(materialize(age_medians(df).select("Sex", "Pclass", "median"), "age_medians"),
+                         materialize(fit_levels_and_mode(df), "survival_levels"))
 
 
 def with_base_columns(df: DataFrame, state: SurvivalState) -> DataFrame:
@@ -170,34 +172,44 @@ def with_base_columns(df: DataFrame, state: SurvivalState) -> DataFrame:
     Computing them in their own projection keeps each regular expression and lookup
     evaluated once per row, however many dummies read it.
     """
-    return df.withColumns({
-        "_age": F.coalesce(F.col("Age"), state.median_age()),
+    medians = checked_broadcast(state.medians.select(
+        F.col("Sex").alias("_sex"), F.col("Pclass").alias("_pclass"), F.col("median").alias("_median")), state.median_groups)
+    group = (F.col("Sex") == F.col("_sex")) & (F.col("Pclass") == F.col("_pclass"))
+    return df.join(medians, group, "left").withColumns({
+        "_age": F.coalesce(F.col("Age"), F.col("_median")),
         "_size": family_size(F.col("SibSp"), F.col("Parch")),
         "_title": group_title(extract_title(F.col("Name"))),
-        "_port": state.filled_port(),
-    })
+        "_port": F.coalesce(F.col("Embarked"), F.lit(state.port_mode).cast("string")),
+    }).drop("_sex", "_pclass", "_median")
+
+
+def plain_features() -> dict[str, Column]:
+    """The features other than dummies, of a row prepared by :func:`with_base_columns`."""
+    return {"Pclass": F.col("Pclass"), "Sex": sex_code(F.col("Sex")), "Age": F.col("_age"),
+            "SibSp": F.col("SibSp"), "Parch": F.col("Parch"), "Fare": F.col("Fare"),
+            **family_columns(F.col("_size"), F.col("Fare"))}
 
 
 def feature_columns(state: SurvivalState) -> dict[str, Column]:
     """Every model feature as a Column of a row prepared by :func:`with_base_columns`."""
-    cols = {"Pclass": F.col("Pclass"), "Sex": sex_code(F.col("Sex")), "Age": F.col("_age"),
-            "SibSp": F.col("SibSp"), "Parch": F.col("Parch"), "Fare": F.col("Fare")}
-    cols.update(family_columns(F.col("_size"), F.col("Fare")))
-    cols.update(dict(state.dummy_pairs(F.col("_port"), F.col("_title"))))
-    return cols
+    return plain_features() | dict(state.dummy_pairs(F.col("_port"), F.col("_title")))
 
 
 def passenger_features(df: DataFrame, state: SurvivalState) -> DataFrame:
-    """One row per input row: the numeric features with the dummies as a map."""
-    cols = feature_columns(state)
-    dummies = state.dummy_pairs(F.col("_port"), F.col("_title"))
-    dummy_map = (F.create_map(*[x for name, c in dummies for x in (F.lit(name), c)])
-                 if dummies else F.create_map().cast("map<string,int>"))
-    return with_base_columns(df, state).select(
-        "PassengerId", "Survived", "Pclass", cols["Sex"].alias("Sex"), cols["Age"].alias("Age"),
-        "SibSp", "Parch", "Fare", cols["FamilySize"].alias("FamilySize"),
-        cols["IsAlone"].alias("IsAlone"), cols["FarePerPerson"].alias("FarePerPerson"),
-        dummy_map.alias("dummies"))
+    """One row per input row: the numeric features with the dummies as a map.
+
+    The dummies' names are an array that is compared with the row's own port and title, so the
+    plan is the same for any number of levels.
+    """
+    names = state.levels.select(F.concat(
+        F.transform(but_first(F.col("ports")), lambda p: F.concat(F.lit("Embarked_"), p)),
+        F.transform(but_first(F.col("titles")), lambda t: F.concat(F.lit("Title_"), t))).alias("_names"))
+    rows = attach_scalar(with_base_columns(df, state), names).withColumns({
+        "_port": F.concat(F.lit("Embarked_"), F.col("_port")), "_title": F.concat(F.lit("Title_"), F.col("_title"))})
+    flags = F.transform("_names", lambda n: F.coalesce(
+        (n == F.col("_port")) | (n == F.col("_title")), F.lit(False)).cast("int"))
+    return rows.select("PassengerId", "Survived", *[c.alias(n) for n, c in plain_features().items()],
+                       F.map_from_arrays("_names", flags).alias("dummies"))
 
 
 def input_columns(state: SurvivalState) -> list[str]:
@@ -231,16 +243,15 @@ class SurvivalModel:
     model: LogisticModel
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(
-            f"{path}/coefficients")
-        spark.createDataFrame([(self.state.to_json(),)], "state string").coalesce(1).write.mode(
-            "errorifexists").parquet(f"{path}/state")
+        publish(spark, path, {"coefficients": self.model.to_frame(spark).coalesce(1),
+                              "medians": self.state.medians, "levels": self.state.levels})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SurvivalModel":
-        model = LogisticModel.from_rows(spark.read.parquet(f"{path}/coefficients").collect())
-        state = SurvivalState.from_json(spark.read.parquet(f"{path}/state").first()["state"])
-        return cls(state, model)
+        """The model saved at ``path``; incomplete state is an error."""
+        parts = load_published(spark, path, ["coefficients", "medians", "levels"])
+        return cls(SurvivalState(parts["medians"], parts["levels"]),
+                   LogisticModel.from_rows(parts["coefficients"].collect()))
 
     def margin_of(self, df: DataFrame, keep: list[str]) -> DataFrame:
         """``keep`` plus ``_margin`` for raw passenger or request rows."""
@@ -256,17 +267,15 @@ def train_survival(flat_train: DataFrame, state: SurvivalState, C: float = 1.0)
     return LogisticModel(state.feature_names(), fitted.coefficients, fitted.intercept)
 
 
-def fitted_items(state: SurvivalState, spark: SparkSession) -> DataFrame:
+def fitted_items(state: SurvivalState) -> DataFrame:
     """The fitted state as rows of (kind, name, value, dropped)."""
-    rows = [("level", "Embarked", p, i == 0) for i, p in enumerate(state.ports)]
-    rows += [("level", "Title", t, i == 0) for i, t in enumerate(state.titles)]
-    rows += [("median", f"{s}|{p}", str(float(m)), False) for s, p, m in state.medians]
-    if state.port_mode is not None:
-        rows.append(("mode", "Embarked", state.port_mode, False))
-    schema = T.StructType([T.StructField("kind", T.StringType()), T.StructField("name", T.StringType()),
-                           T.StructField("value", T.StringType()),
-                           T.StructField("dropped", T.BooleanType())])
-    return spark.createDataFrame(rows, schema)
+    def levels(column: str, name: str) -> DataFrame:
+        return state.levels.select(F.posexplode(column).alias("place", "value")).select(
+            F.lit("level").alias("kind"), F.lit(name).alias("name"), "value", (F.col("place") == 0).alias("dropped"))
+
+    medians = state.medians.select(F.lit("median"), F.concat_ws("|", "Sex", "Pclass"), F.col("median").cast("string"), F.lit(False))
+    mode = state.levels.where("port_mode is not null").select(F.lit("mode"), F.lit("Embarked"), "port_mode", F.lit(False))
+    return levels("ports", "Embarked").unionAll(levels("titles", "Title")).unionAll(medians).unionAll(mode)
 
 
 # ---------------------------------------------------------------------------
