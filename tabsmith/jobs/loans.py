@@ -157,6 +157,11 @@ def score_loan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.score_loan_requests(_requests(spark, data_dir), fitted)
 
 
+def loan_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scored request and model feature: how much it raised or lowered the default risk."""
+    return plan.explain_loan_requests(_requests(spark, data_dir), fit_loan_model(spark, data_dir).fitted)
+
+
 def target_encode_training(spark: SparkSession, data_dir: str) -> DataFrame:
     training = split_applicants(spark, data_dir)
     maps, rows = fit_maps(spark, training)

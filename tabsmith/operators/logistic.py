@@ -41,6 +41,7 @@ class LogisticModel:
     features: tuple[str, ...]
     coefficients: tuple[float, ...]
     intercept: float
+    means: tuple[float, ...] = ()  # of the features over the training rows, where known
 
     def margin(self, columns: dict[str, Column] | None = None) -> Column:
         """``intercept + sum(w_i * x_i)``; ``columns`` may supply feature expressions."""
@@ -51,20 +52,40 @@ class LogisticModel:
         return expr
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per feature plus 'intercept': (position, feature, coefficient)."""
-        rows = [(i, f, float(w)) for i, (f, w) in enumerate(zip(self.features, self.coefficients))]
-        rows.append((len(rows), INTERCEPT, float(self.intercept)))
+        """One row per feature plus 'intercept': (position, feature, coefficient, mean)."""
+        means = self.means or (None,) * len(self.features)
+        rows = [(i, f, float(w), m) for i, (f, w, m) in enumerate(zip(self.features, self.coefficients, means))]
+        rows.append((len(rows), INTERCEPT, float(self.intercept), None))
         schema = T.StructType([T.StructField("position", T.IntegerType()),
                                T.StructField("feature", T.StringType()),
-                               T.StructField("coefficient", T.DoubleType())])
+                               T.StructField("coefficient", T.DoubleType()),
+                               T.StructField("mean", T.DoubleType())])
         return spark.createDataFrame(rows, schema)
 
     @classmethod
     def from_rows(cls, rows) -> "LogisticModel":
         ordered = sorted(rows, key=lambda r: r["position"])
-        feats = [(r["feature"], r["coefficient"]) for r in ordered if r["feature"] != INTERCEPT]
+        feats = [r for r in ordered if r["feature"] != INTERCEPT]
         intercept = next(r["coefficient"] for r in ordered if r["feature"] == INTERCEPT)
-        return cls(tuple(f for f, _ in feats), tuple(w for _, w in feats), intercept)
+        means = tuple(r["mean"] for r in feats)
+        return cls(tuple(r["feature"] for r in feats), tuple(r["coefficient"] for r in feats), intercept,
+                   () if None in means else means)
+
+    def contributions(self, columns: dict[str, Column] | None = None) -> Column:
+        """Per feature its ``value`` and how far it moves the margin from that of a row with mean values.
+
+        An array of structs (feature, value, contribution); the contributions of a row sum to its
+        margin minus the mean margin of the training rows.
+        """
+        columns = columns or {}
+        if not self.means:
+            raise ValueError("the model was saved without the means of its features")
+        parts = []
+        for name, w, mean in zip(self.features, self.coefficients, self.means):
+            value = columns.get(name, F.col(name)).cast("double")
+            parts.append(F.struct(F.lit(name).alias("feature"), value.alias("value"),
+                                  (F.lit(w) * (value - F.lit(mean))).alias("contribution")))
+        return F.array(*parts)
 
 
 def sigmoid(margin: Column) -> Column:
@@ -139,7 +160,8 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, C: float =
                      (F.col(weight_col).cast("double") if weight_col else F.lit(1.0)).alias("_w"))
     base = base.repartition(spark_parallelism(df)).persist(StorageLevel.MEMORY_AND_DISK)
     stats = base.agg(F.sum("_w").alias("n"),
-                     *[F.max(F.abs(F.col(c))).alias(f"s{j}") for j, c in enumerate(features)]).first()
+                     *[F.max(F.abs(F.col(c))).alias(f"s{j}") for j, c in enumerate(features)],
+                     *[F.sum(F.col("_w") * F.col(c)).alias(f"m{j}") for j, c in enumerate(features)]).first()
     if not stats["n"]:
         base.unpersist()
         raise ValueError("no training rows")
@@ -182,4 +204,5 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, C: float =
     finally:
         base.unpersist()
     w = v / scale
-    return LogisticModel(tuple(features), tuple(float(x) for x in w[:-1]), float(w[-1]))
+    means = tuple(stats[f"m{j}"] / stats["n"] for j in range(len(features)))
+    return LogisticModel(tuple(features), tuple(float(x) for x in w[:-1]), float(w[-1]), means)

@@ -29,6 +29,7 @@ from tabsmith.functions.codes import bin_right_closed, flag, map_codes
 from tabsmith.functions.formatting import format_percent, label_prediction
 from tabsmith.operators.logistic import LogisticModel, fit_logistic, predict, sigmoid
 from tabsmith.operators.lookups import checked_broadcast
+from tabsmith.operators.published import load_published, publish
 from tabsmith.operators.validate import errors_column
 
 # Occupation groups: each of the 51 known professions (exact text) and its group.
@@ -258,18 +259,24 @@ class LoanRiskModel:
 
     def save(self, path: str) -> None:
         spark = self.maps.sparkSession
-        self.maps.write.mode("errorifexists").parquet(f"{path}/maps")
-        self.model.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(
-            f"{path}/coefficients")
+        publish(spark, path, {"maps": self.maps, "coefficients": self.model.to_frame(spark).coalesce(1)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LoanRiskModel":
-        maps = spark.read.parquet(f"{path}/maps")
-        model = LogisticModel.from_rows(spark.read.parquet(f"{path}/coefficients").collect())
-        return cls(maps, model, maps.count())
+        """The model saved at ``path``; incomplete state is an error."""
+        parts = load_published(spark, path, ["maps", "coefficients"])
+        model = LogisticModel.from_rows(parts["coefficients"].collect())
+        return cls(parts["maps"], model, parts["maps"].count())
 
     def margin(self) -> Column:
-        return self.model.margin({g: F.col("prof_groups")[g] for g in OTHER_GROUPS})
+        return self.model.margin(self._grouped())
+
+    def contributions(self) -> Column:
+        return self.model.contributions(self._grouped())
+
+    @staticmethod
+    def _grouped() -> dict[str, Column]:
+        return {g: F.col("prof_groups")[g] for g in OTHER_GROUPS}
 
 
 def request_errors() -> Column:
@@ -313,9 +320,8 @@ def score_features(features: DataFrame, fitted: LoanRiskModel, keep: list[str])
         format_percent(F.lit(1.0) - p).alias("safe_text"))
 
 
-def score_loan_requests(requests: DataFrame, fitted: LoanRiskModel,
-                        keep: tuple[str, ...] = ()) -> DataFrame:
-    """Scores for the valid rows of already-deduplicated ``requests``.
+def request_features(requests: DataFrame, fitted: LoanRiskModel, keep: list[str]) -> DataFrame:
+    """Features of the valid rows of already-deduplicated ``requests``.
 
     A valid request has both places in the maps, so the rates joined for validation are
     its scores and no fallback is needed: one pass of two broadcast lookups, then a
@@ -324,5 +330,32 @@ def score_loan_requests(requests: DataFrame, fitted: LoanRiskModel,
     rated = attach_rates(requests, fitted.maps, fitted.map_rows)
     valid = rated.where(F.size(request_errors()) == 0).withColumnsRenamed(
         {"_state_rate": "state_score", "_city_rate": "city_score"})
-    feats = encode_applicants(valid, ["request_id", *keep])
-    return score_features(feats, fitted, ["request_id", *keep])
+    return encode_applicants(valid, keep)
+
+
+def score_loan_requests(requests: DataFrame, fitted: LoanRiskModel,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
+    """Scores for the valid rows of already-deduplicated ``requests``."""
+    columns = ["request_id", *keep]
+    return score_features(request_features(requests, fitted, columns), fitted, columns)
+
+
+def decide_loan_requests(requests: DataFrame, fitted: LoanRiskModel) -> DataFrame:
+    """Every request with ``valid`` and, if it is, its default probability, prediction and label."""
+    rated = attach_rates(requests, fitted.maps, fitted.map_rows)
+    checked = rated.withColumn("valid", F.size(request_errors()) == 0).withColumnsRenamed(
+        {"_state_rate": "state_score", "_city_rate": "city_score"})
+    columns = ["request_id", "valid"]
+    scores = score_features(encode_applicants(checked, columns), fitted, columns)
+    return scores.select(*columns, *[F.when(F.col("valid"), F.col(c)).alias(name) for c, name in
+                                     (("p_default", "probability"), ("prediction", "prediction"), ("label", "label"))])
+
+
+def explain_loan_requests(requests: DataFrame, fitted: LoanRiskModel) -> DataFrame:
+    """How much each feature raised or lowered the default risk of every valid request.
+
+    One row per request and feature. The contributions of a request sum to its margin minus the
+    mean margin of the training applicants, so above 0 means riskier than the average of them.
+    """
+    features = request_features(requests, fitted, ["request_id"])
+    return features.select("request_id", F.inline(fitted.contributions()))

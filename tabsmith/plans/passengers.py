@@ -264,7 +264,7 @@ class SurvivalModel:
 def train_survival(flat_train: DataFrame, state: SurvivalState, C: float = 1.0) -> LogisticModel:
     """Fit on rows from :func:`model_inputs` with complete features."""
     fitted = fit_logistic(flat_train, input_columns(state), "Survived", C=C)
-    return LogisticModel(state.feature_names(), fitted.coefficients, fitted.intercept)
+    return LogisticModel(state.feature_names(), fitted.coefficients, fitted.intercept, fitted.means)
 
 
 def fitted_items(state: SurvivalState) -> DataFrame:
@@ -313,3 +313,11 @@ def score_survival_requests(requests: DataFrame, fitted: SurvivalModel,
     """Scores of the valid rows of already-deduplicated requests."""
     valid = validate_survival_requests(requests).where("valid")
     return score_rows(valid, fitted, ["request_id", *keep])
+
+
+def decide_survival_requests(requests: DataFrame, fitted: SurvivalModel) -> DataFrame:
+    """Every request with ``valid`` and, if it is, its probability, prediction and label."""
+    checked = validate_survival_requests(requests)
+    scores = score_rows(checked, fitted, ["request_id", "valid"])
+    return scores.select("request_id", "valid", *[F.when(F.col("valid"), F.col(c)).alias(c)
+                                                  for c in ("probability", "prediction", "label")])
