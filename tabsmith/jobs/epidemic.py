@@ -106,6 +106,23 @@ def testing_vaccination_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return plan.testing_vaccination_summary(testing, vaccination)
 
 
+def _unfilled_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cases, tests and vaccinations with unknown counts left null."""
+    return (plan.clean_case_feed(read_table(spark, data_dir, "case_reports"), fill_missing=False),
+            plan.clean_testing_feed(read_table(spark, data_dir, "testing_reports"), fill_missing=False),
+            plan.clean_vaccination_feed(read_table(spark, data_dir, "vaccination_reports"), fill_missing=False))
+
+
+def region_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last known cases, tests and vaccinations of every region on each reported day."""
+    return plan.region_daily_panel(*_unfilled_feeds(spark, data_dir))
+
+
+def falling_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative counts that lie below what the region had already reported."""
+    return plan.falling_counts(*_unfilled_feeds(spark, data_dir))
+
+
 def default_region_case_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case series of the default region of the region list, in date order."""
     cases = _cases(spark, data_dir)

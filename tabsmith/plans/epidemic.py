@@ -41,24 +41,30 @@ VACCINATION_COUNTS = ("Total_Doses_Administered", "First_Dose_Administered",
                       "Second_Dose_Administered", "Total_Individuals_Vaccinated")
 TESTING_COUNTS = ("TotalSamples", "Negative", "Positive")
 
+# Rows of one day that a single task writes; a larger day is divided.
+ROWS_PER_TASK = 2_000_000
+
 
 # ---------------------------------------------------------------------------
 # Cleaning
 # ---------------------------------------------------------------------------
 
-def clean_case_feed(raw: DataFrame) -> DataFrame:
+def clean_case_feed(raw: DataFrame, fill_missing: bool = True) -> DataFrame:
     """Typed case rows: Date, State, Cured, Deaths, Confirmed.
 
     Dates that do not parse become null and the row is kept; Time and Sno are dropped;
     regions are canonicalised and the unassigned bucket and national roll-up removed
-    (null regions stay). Count text that is not a decimal number counts as 0.
+    (null regions stay). A null count, or count text that is not a decimal number, counts as 0;
+    without ``fill_missing`` it stays null, as a count that is not known.
     """
+    fill = 0 if fill_missing else None
+    confirmed = F.col("Confirmed")
     out = raw.select(
         parse_date_lenient(F.col("Date")).alias("Date"),
         canonical_region(F.col("State_UnionTerritory")).alias("State"),
-        count_from_text(F.col("Cured")).alias("Cured"),
-        count_from_text(F.col("Deaths")).alias("Deaths"),
-        F.coalesce(F.col("Confirmed"), F.lit(0).cast("bigint")).alias("Confirmed"),
+        count_from_text(F.col("Cured"), fill).alias("Cured"),
+        count_from_text(F.col("Deaths"), fill).alias("Deaths"),
+        (F.coalesce(confirmed, F.lit(0).cast("bigint")) if fill_missing else confirmed).alias("Confirmed"),
     )
     return exclude_values(out, "State", DROPPED_REGIONS)
 
@@ -95,15 +101,29 @@ def clean_vaccination_feed(raw: DataFrame, fill_missing: bool = True,
     return out if keep_rollup else exclude_values(out, "State", DROPPED_REGIONS)
 
 
+def spread_days(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` dealt over tasks by Date: a day is one task's, or several tasks' if it has very many rows.
+
+    The number of tasks is set here, because adaptive execution would join the days of a small
+    feed in a single task, which then writes every day's file one after the other.
+    """
+    spark = df.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    days = df.groupBy(F.col("Date").alias("_day")).agg(
+        F.ceil(F.count(F.lit(1)) / rows_per_task).alias("_shares"))
+    # One row per calendar day.
+    placed = df.withColumn("_row", F.monotonically_increasing_id()).join(
+        F.broadcast(days), F.col("Date").eqNullSafe(F.col("_day")))
+    return placed.repartition(tasks, F.col("Date"), F.col("_row") % F.col("_shares")).select(*df.columns)
+
+
 def write_feed(df: DataFrame, path: str, partition_by_date: bool = False) -> DataFrame:
     """Write a cleaned feed as Parquet and return it read back, with the schema it had.
 
-    Partitioning by Date lets date filters prune whole folders. Rows are brought together
-    by date first, so a date of a small feed is one file; adaptive execution splits a date
-    that is too large for one task over several.
+    Partitioning by Date lets date filters prune whole folders; a day of usual size is one file.
     """
     if partition_by_date:
-        df.hint("rebalance", "Date").write.mode("errorifexists").partitionBy("Date").parquet(path)
+        spread_days(df).write.mode("errorifexists").partitionBy("Date").parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -348,3 +368,57 @@ def rollup_reconciliation(vaccination_with_rollup: DataFrame) -> DataFrame:
         .alias("regional_doses"))
     return out.select("Date", "rollup_doses", "regional_doses",
                       (F.col("rollup_doses") - F.col("regional_doses")).alias("difference"))
+
+
+# Cumulative counts of the three feeds, by the feed that reports them.
+CUMULATIVE_COUNTS = {
+    "cases": ("Confirmed", "Cured", "Deaths"),
+    "testing": ("TotalSamples",),
+    "vaccination": ("Total_Doses_Administered", "Total_Individuals_Vaccinated"),
+}
+
+
+def daily_counts(cases: DataFrame, testing: DataFrame, vaccination: DataFrame) -> DataFrame:
+    """One row per region and day that any feed reports, with the largest known value of every count.
+
+    The feeds must come without filled gaps, so that a count nobody reported is null. Each is
+    reduced where it is read; rows without a region or date are left out.
+    """
+    feeds = {"cases": cases, "testing": testing, "vaccination": vaccination}
+    every = [c for columns in CUMULATIVE_COUNTS.values() for c in columns]
+    parts = []
+    for name, feed in feeds.items():
+        known = feed.where(F.col("State").isNotNull() & F.col("Date").isNotNull())
+        parts.append(known.select("State", "Date", *[
+            (F.col(c) if c in CUMULATIVE_COUNTS[name] else F.lit(None)).cast("bigint").alias(c) for c in every]))
+    rows = parts[0].unionAll(parts[1]).unionAll(parts[2])
+    return rows.groupBy("State", "Date").agg(*[F.max(c).alias(c) for c in every])
+
+
+def region_daily_panel(cases: DataFrame, testing: DataFrame, vaccination: DataFrame) -> DataFrame:
+    """Cases, tests and vaccinations per region and reported day, each with its last known count.
+
+    A day without a report, or with a blank one, keeps the count known before; it is null until
+    the first. The window runs over one row per region and day, so days bound what it holds.
+    """
+    so_far = Window.partitionBy("State").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
+    columns = {"confirmed": "Confirmed", "samples": "TotalSamples", "doses": "Total_Doses_Administered",
+               "individuals": "Total_Individuals_Vaccinated"}
+    return daily_counts(cases, testing, vaccination).select(
+        "State", "Date", *[F.last(c, ignorenulls=True).over(so_far).alias(name) for name, c in columns.items()])
+
+
+def falling_counts(cases: DataFrame, testing: DataFrame, vaccination: DataFrame) -> DataFrame:
+    """Days on which a cumulative count lies below what the region had reported before.
+
+    One row per measure, region and day, until the count has recovered: its ``value``, the largest
+    value of all earlier days, and how much is missing. Equal counts are no fall.
+    """
+    earlier = Window.partitionBy("State").orderBy("Date").rowsBetween(Window.unboundedPreceding, -1)
+    every = [c for columns in CUMULATIVE_COUNTS.values() for c in columns]
+    daily = daily_counts(cases, testing, vaccination).select("State", "Date", *[
+        F.struct(F.lit(c).alias("measure"), F.col(c).alias("value"), F.max(c).over(earlier).alias("earlier_max")).alias(c)
+        for c in every])
+    return (daily.select("State", "Date", F.inline(F.array(*every))).where("value < earlier_max")
+            .select("measure", "State", "Date", "value", "earlier_max",
+                    (F.col("earlier_max") - F.col("value")).alias("shortfall")))

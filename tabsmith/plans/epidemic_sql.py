@@ -245,3 +245,52 @@ d AS (SELECT CASE WHEN count(*) FILTER (WHERE State = 'Kerala') > 0 THEN 'Kerala
                   ELSE min(State) END AS State FROM s)
 SELECT s.* FROM s JOIN d ON s.State = d.State
 """
+
+
+def _known_count(c: str) -> str:
+    return (f"CASE WHEN regexp_matches({c}, '^[+-]?[0-9]+([.][0-9]*)?$') "
+            f"THEN TRY_CAST(regexp_extract({c}, '^([+-]?[0-9]+)', 1) AS BIGINT) END")
+
+
+# Every known count of the three feeds as (measure, State, Date, value).
+KNOWN_COUNTS_SQL = f"""
+reports AS (
+  SELECT {_canonical('State_UnionTerritory')} AS State, {_day_first('Date')} AS Date,
+         unnest([{{'measure': 'Confirmed', 'value': CAST(Confirmed AS BIGINT)}},
+                 {{'measure': 'Cured', 'value': {_known_count('Cured')}}},
+                 {{'measure': 'Deaths', 'value': {_known_count('Deaths')}}}], recursive := true)
+  FROM case_reports
+  UNION ALL
+  SELECT {_canonical('State')}, {_strict_dmy('Date')}, 'TotalSamples', {_keep('TotalSamples')} FROM testing_reports
+  UNION ALL
+  SELECT {_canonical('State')}, {_day_first('Updated_On')},
+         unnest([{{'measure': 'Total_Doses_Administered', 'value': {_keep('Total_Doses_Administered')}}},
+                 {{'measure': 'Total_Individuals_Vaccinated', 'value': {_keep('Total_Individuals_Vaccinated')}}}],
+                recursive := true)
+  FROM vaccination_reports),
+known AS (
+  SELECT measure, State, Date, max(value) AS value FROM reports
+  WHERE State NOT IN {DROPPED} AND Date IS NOT NULL GROUP BY ALL)
+"""
+
+REGION_DAILY_PANEL_SQL = f"""
+WITH {KNOWN_COUNTS_SQL},
+last_known AS (
+  SELECT d.State, d.Date, k.measure, arg_max(k.value, k.Date) AS value
+  FROM (SELECT DISTINCT State, Date FROM known) d
+  LEFT JOIN known k ON k.State = d.State AND k.Date <= d.Date AND k.value IS NOT NULL
+  GROUP BY ALL)
+SELECT State, Date,
+       max(value) FILTER (measure = 'Confirmed') AS confirmed,
+       max(value) FILTER (measure = 'TotalSamples') AS samples,
+       max(value) FILTER (measure = 'Total_Doses_Administered') AS doses,
+       max(value) FILTER (measure = 'Total_Individuals_Vaccinated') AS individuals
+FROM last_known GROUP BY State, Date
+"""
+
+FALLING_COUNT_AUDIT_SQL = f"""
+WITH {KNOWN_COUNTS_SQL}
+SELECT k.measure, k.State, k.Date, k.value, max(e.value) AS earlier_max, max(e.value) - k.value AS shortfall
+FROM known k JOIN known e ON e.measure = k.measure AND e.State = k.State AND e.Date < k.Date
+GROUP BY k.measure, k.State, k.Date, k.value HAVING max(e.value) > k.value
+"""

@@ -1,8 +1,12 @@
 """Epidemic reports agree with their reference SQL on the shipped and odd tables."""
 
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from tabsmith.jobs import epidemic as jobs
+from tabsmith.plans import epidemic as plan
 from tabsmith.plans import epidemic_sql as sql
 from tests.oracle import assert_matches_sql
 
@@ -26,6 +30,8 @@ CASES = [
     (jobs.rollup_reconciliation, sql.ROLLUP_RECONCILIATION_SQL),
     (jobs.testing_vaccination_summary, sql.TESTING_VACCINATION_SUMMARY_SQL),
     (jobs.default_region_case_series, sql.DEFAULT_REGION_CASE_SERIES_SQL),
+    (jobs.region_daily_panel, sql.REGION_DAILY_PANEL_SQL),
+    (jobs.falling_count_audit, sql.FALLING_COUNT_AUDIT_SQL),
 ]
 
 
@@ -43,3 +49,52 @@ def test_default_region_series_is_one_region_in_date_order(spark, small_dir):
     dates = [r.Date for r in rows]
     known = [d for d in dates if d is not None]
     assert known == sorted(known) and dates[:len(known)] == known
+
+
+# Reports made up for the test: (region, day, count), out of order, repeated, with gaps and falls.
+MADE_UP_CASES = [("A", 3, "8"), ("A", 1, "10"), ("A", 1, "10"), ("A", 4, None), ("A", 5, "10"), ("A", 6, "9"), ("A", 6, "12"),
+         ("A", 7, "-"), ("B", 2, "1"), (None, 2, "99"), ("A", None, "99")]
+TESTS = [("A", 2, 5.0), ("A", 8, None), ("C", 1, None)]
+
+
+def made_up_feeds(spark, cases, tests):
+    day = lambda d: None if d is None else datetime.date(2021, 1, d)
+    case_rows = [(day(d), s, None, None, int(c) if c and c != "-" else None) for s, d, c in cases]
+    test_rows = [(day(d), s, None if n is None else int(n), None, None) for s, d, n in tests]
+    return (spark.createDataFrame(case_rows, "Date date, State string, Cured long, Deaths long, Confirmed long"),
+            spark.createDataFrame(test_rows, "Date date, State string, TotalSamples long, Negative long, Positive long"),
+            spark.createDataFrame([], "Date date, State string, Total_Doses_Administered long, First_Dose_Administered long, "
+                                      "Second_Dose_Administered long, Total_Individuals_Vaccinated long"))
+
+
+def test_panel_and_falls_of_a_few_reports(spark):
+    for cases, tests in ((MADE_UP_CASES, TESTS), (MADE_UP_CASES[::-1] * 2, TESTS[::-1] * 3)):
+        feeds = made_up_feeds(spark, cases, tests)
+        panel = {(r.State, r.Date.day): (r.confirmed, r.samples, r.doses) for r in plan.region_daily_panel(*feeds).collect()}
+        assert panel == {
+            ("A", 1): (10, None, None), ("A", 2): (10, 5, None), ("A", 3): (8, 5, None), ("A", 4): (8, 5, None),
+            ("A", 5): (10, 5, None), ("A", 6): (12, 5, None), ("A", 7): (12, 5, None), ("A", 8): (12, 5, None),
+            ("B", 2): (1, None, None), ("C", 1): (None, None, None)}
+        falls = [tuple(r) for r in plan.falling_counts(*feeds).collect()]
+        assert falls == [("Confirmed", "A", datetime.date(2021, 1, 3), 8, 10, 2)]
+
+
+def test_last_panel_rows_agree_with_the_latest_reports(spark, small_dir):
+    latest = {}
+    for r in jobs.region_daily_panel(spark, small_dir).orderBy("Date").collect():
+        latest[r.State] = r
+    for r in jobs.latest_testing_per_region(spark, small_dir).collect():
+        assert latest[r.State].samples == r.latest_samples
+    for r in jobs.latest_vaccination_per_region(spark, small_dir).collect():
+        assert (latest[r.State].doses, latest[r.State].individuals) == (r.latest_doses, r.latest_individuals)
+
+
+def test_days_are_dealt_over_tasks_and_a_heavy_one_is_split(spark):
+    rows = spark.range(9_000).select(F.when(F.col("id") >= 6_000, F.col("id") % 60).alias("d"), F.col("id").alias("Confirmed"))
+    feed = rows.select(F.date_add(F.lit("2021-01-01").cast("date"), F.col("d").cast("int")).alias("Date"), "Confirmed")
+    placed = plan.spread_days(feed, rows_per_task=500).withColumn("task", F.spark_partition_id())
+    tasks = placed.groupBy("Date").agg(F.count_distinct("task").alias("n"), F.count("*").alias("rows")).collect()
+    assert sum(r.rows for r in tasks) == 9_000
+    assert all(r.n > 3 if r.Date is None else r.n == 1 for r in tasks)
+    assert placed.select("task").distinct().count() > 3
+    assert placed.drop("task").exceptAll(feed).isEmpty()
