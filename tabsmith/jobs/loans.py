@@ -157,6 +157,11 @@ def score_loan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.score_loan_requests(_requests(spark, data_dir), fitted)
 
 
+def loan_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distinct loan requests have moved away from the past applicants, by feature."""
+    return plan.request_drift(read_table(spark, data_dir, "applicants"), _requests(spark, data_dir))
+
+
 def loan_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scored request and model feature: how much it raised or lowered the default risk."""
     return plan.explain_loan_requests(_requests(spark, data_dir), fit_loan_model(spark, data_dir).fitted)

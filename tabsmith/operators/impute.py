@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsmith.session import materialize
+from tabsmith.operators.ranges import RANGE, range_totals, running_total, sort_into_ranges
 
 
 def exact_group_medians(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
@@ -26,20 +26,11 @@ def exact_group_medians(df: DataFrame, value: str, keys: Sequence[str]) -> DataF
     for k in keys:
         known = known.where(F.col(k).isNotNull())
     counts = known.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    # Stored, so that a retried task cannot draw other ranges.
-    counts = materialize(counts.repartitionByRange(*keys, value)
-                         .withColumn("_range", F.spark_partition_id()), "value-counts")
-
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    held = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_held"))
-    held = held.select(*keys, "_range", "_held", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"),
-                       F.sum("_held").over(Window.partitionBy(*keys)).alias("n"))
+    counts = sort_into_ranges(counts, [*keys, value], "value-counts")
+    totals = range_totals(counts, keys, ["_c"]).withColumnRenamed("_c_total", "n")
     lower, upper = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
-    middle = held.where((F.col("_before") < upper) & (lower <= F.col("_before") + F.col("_held"))).drop("_held")
-
-    running = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.join(middle, [*keys, "_range"]).withColumn(
-        "_cum", F.col("_before") + F.sum("_c").over(running))
+    middle = totals.where((F.col("_c_before") < upper) & (lower <= F.col("_c_before") + F.col("_c_held")))
+    ranked = counts.join(middle, [*keys, RANGE]).withColumn("_cum", running_total("_c", keys, [value]))
     return ranked.groupBy(*keys, "n").agg(
         ((F.min(F.when(F.col("_cum") >= lower, F.col(value)))
           + F.min(F.when(F.col("_cum") >= upper, F.col(value)))) / 2).alias("median"))

@@ -30,6 +30,7 @@ from tabsmith.functions.formatting import format_percent, label_prediction
 from tabsmith.operators.logistic import LogisticModel, fit_logistic, predict, sigmoid
 from tabsmith.operators.lookups import checked_broadcast
 from tabsmith.operators.published import load_published, publish
+from tabsmith.operators.ranges import RANGE, range_totals, running_total, sort_into_ranges
 from tabsmith.operators.validate import errors_column
 
 # Occupation groups: each of the 51 known professions (exact text) and its group.
@@ -92,6 +93,10 @@ CATEGORY_RULES = {
     "Profession": tuple(PROFESSION_GROUPS),
 }
 
+# Columns that applicants and requests share, compared as numbers or as text.
+COMPARED_NUMBERS = ("Income", "Age", "Experience", "CURRENT_JOB_YRS", "CURRENT_HOUSE_YRS")
+COMPARED_TEXT = ("Married_Single", "House_Ownership", "Car_Ownership", "Profession", "CITY", "STATE")
+
 
 # ---------------------------------------------------------------------------
 # Intake and simple encodings
@@ -359,3 +364,46 @@ def explain_loan_requests(requests: DataFrame, fitted: LoanRiskModel) -> DataFra
     """
     features = request_features(requests, fitted, ["request_id"])
     return features.select("request_id", F.inline(fitted.contributions()))
+
+
+def request_drift(applicants: DataFrame, requests: DataFrame) -> DataFrame:
+    """How far requests have moved away from past applicants: ``feature``, ``distance``, ``unseen_share``.
+
+    The distance of a number is the largest gap between the two cumulative shares; that of a text
+    is half the sum of the gaps between its values' shares, null being a value of its own. It is 0
+    for equal distributions. The unseen share is that of requests outside the applicants' range,
+    or with a text that no applicant has. Both are null when either side has no rows.
+
+    Both sides are reduced to one row per feature and value first. Running totals are then taken by
+    ranges of values, so a feature with very many values is shared by many tasks.
+    """
+    def values(df: DataFrame, side: str) -> DataFrame:
+        def cell(c: str) -> Column:
+            number, text = (F.col(c), F.lit(None)) if c in COMPARED_NUMBERS else (F.lit(None), F.col(c))
+            return F.struct(F.lit(c).alias("feature"), number.cast("bigint").alias("number"), text.cast("string").alias("text"))
+
+        cells = [cell(c) for c in (*COMPARED_NUMBERS, *COMPARED_TEXT)]
+        counts = df.select(F.inline(F.array(*cells))).groupBy("feature", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+        return counts.select("feature", "number", "text", *[
+            (F.col("n") if s == side else F.lit(0).cast("bigint")).alias(s) for s in ("past", "new")])
+
+    both = values(applicants, "past").unionAll(values(requests, "new"))
+    both = both.groupBy("feature", "number", "text").agg(F.sum("past").alias("past"), F.sum("new").alias("new"))
+    ranged = sort_into_ranges(both, ["feature", "number", "text"], "feature-values")
+    # A row per feature, and one per feature and range.
+    spans = ranged.where("past > 0").groupBy("feature").agg(F.min("number").alias("least"), F.max("number").alias("most"))
+    totals = range_totals(ranged, ["feature"], ["past", "new"])
+    rows = (ranged.join(F.broadcast(totals), ["feature", RANGE]).join(F.broadcast(spans), "feature", "left")
+            .withColumns({f"{s}_so_far": running_total(s, ["feature"], ["number", "text"]) for s in ("past", "new")}))
+
+    def gap(past: str, new: str) -> Column:
+        return F.abs(F.try_divide(F.col(past), F.col("past_total")) - F.try_divide(F.col(new), F.col("new_total")))
+
+    numeric = F.col("feature").isin(*COMPARED_NUMBERS)
+    unseen = F.when(numeric, ~F.col("number").between(F.col("least"), F.col("most"))).otherwise(F.col("past") == 0)
+    compared = rows.groupBy("feature").agg(
+        F.when(F.first(numeric), F.max(gap("past_so_far", "new_so_far"))).otherwise(F.sum(gap("past", "new")) / 2).alias("distance"),
+        F.when(F.first("past_total") > 0, F.try_divide(
+            F.coalesce(F.sum(F.when(unseen, F.col("new"))), F.lit(0)), F.first("new_total"))).alias("unseen_share"))
+    features = applicants.sparkSession.range(1).select(F.explode(F.lit([*COMPARED_NUMBERS, *COMPARED_TEXT])).alias("feature"))
+    return features.join(compared, "feature", "left")

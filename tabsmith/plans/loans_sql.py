@@ -174,3 +174,29 @@ checked AS (
 SELECT request_id, timezone('UTC', submitted_at) AS submitted_at, errors,
        len(errors) = 0 AS valid FROM checked
 """
+
+
+def _number_drift(c: str) -> str:
+    return f"""
+SELECT '{c}' AS feature, max(abs(past_share - new_share)) AS distance,
+       (SELECT avg(CAST({c} < (SELECT min({c}) FROM applicants) OR {c} > (SELECT max({c}) FROM applicants) AS INT))
+        FROM requests) AS unseen_share
+FROM (SELECT (SELECT count(*) FROM applicants a WHERE a.{c} <= v) / (SELECT count(*) FROM applicants) AS past_share,
+             (SELECT count(*) FROM requests r WHERE r.{c} <= v) / (SELECT count(*) FROM requests) AS new_share
+      FROM (SELECT {c} AS v FROM applicants UNION SELECT {c} FROM requests))"""
+
+
+def _text_drift(c: str) -> str:
+    return f"""
+SELECT '{c}', sum(abs(coalesce(p.share, 0) - coalesce(n.share, 0))) / 2,
+       sum(n.share) FILTER (p.share IS NULL AND n.share IS NOT NULL)
+FROM (SELECT {c} AS v, count(*) / (SELECT count(*) FROM applicants) AS share FROM applicants GROUP BY 1) p
+FULL JOIN (SELECT {c} AS v, count(*) / (SELECT count(*) FROM requests) AS share FROM requests GROUP BY 1) n
+  ON p.v IS NOT DISTINCT FROM n.v"""
+
+
+LOAN_REQUEST_DRIFT_SQL = (
+    "WITH requests AS (SELECT DISTINCT * FROM loan_requests)\nSELECT feature, distance, coalesce(unseen_share, 0) AS unseen_share FROM ("
+    + "\nUNION ALL".join([_number_drift(c) for c in ("Income", "Age", "Experience", "CURRENT_JOB_YRS", "CURRENT_HOUSE_YRS")]
+                         + [_text_drift(c) for c in ("Married_Single", "House_Ownership", "Car_Ownership", "Profession", "CITY", "STATE")])
+    + ")")
