@@ -67,6 +67,21 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * differing <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
+def _long_sketch(shingles: np.ndarray) -> bytes:
+    """As :func:`_sketch`, with at least one bit a member, so that it tells long sets apart as well."""
+    bits = max(64 * SKETCH_WORDS, 1 << (max(len(shingles), 1) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def _differing_bits(a: bytes, b: bytes) -> int:
+    """In how many bits two long sketches differ; the longer one is folded to the other's length."""
+    short, long = sorted((np.frombuffer(a, dtype=np.uint8), np.frombuffer(b, dtype=np.uint8)), key=len)
+    while len(long) > len(short):
+        long = long[:len(long) // 2] ^ long[len(long) // 2:]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
 def first_members(size: int, percent: int, more: int = 0) -> int:
     """How many first members hold ``more + 1`` common ones of any set with enough similarity."""
     return min(size, size + (-percent * size) // 100 + 1 + more)
@@ -108,19 +123,32 @@ def _signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int, bounda
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``: set ids) whose similarity is at least ``percent``, by whole sets."""
+    """Those of ``pairs`` (``a``, ``b``: set ids) whose similarity is at least ``percent``, by whole sets.
+
+    Sketches with a bit a member go first, at a fortieth of the sets' size: they rule out, without
+    error, nearly all pairs that only share passages, and whole sets are sent for the others alone.
+    """
     pairs = materialize(pairs, "set-pairs")
     needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     owners = materialize(nodes.join(needed, "set_id").select("id", "set_id"), "set-owners")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
+            sets = list(shingle_sets(batch.column(1)))
             # 40 bits tell the shingles of two documents apart.
-            sets = [x.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes() for x in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["set_id", "members"])
+            members = [x.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes() for x in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(members, pa.binary()), pa.array(map(_long_sketch, sets), pa.binary())],
+                names=["set_id", "members", "sketch"])
 
     sets = materialize(docs.join(checked_broadcast(owners), "id").select("set_id", "text")
-                       .mapInArrow(pack, "set_id long, members binary"), "sets")
+                       .mapInArrow(pack, "set_id long, members binary, sketch binary"), "sets")
+
+    def may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            possible = [(100 + percent) * _differing_bits(x.as_py(), y.as_py()) <= (100 - percent) * n.as_py()
+                        for x, y, n in zip(*batch.columns[2:], strict=True)]
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(possible, pa.bool_()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def members(data: pa.Scalar) -> np.ndarray:
@@ -136,11 +164,23 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int)
                 linked.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("members").alias("x")), "a")
+    size = F.octet_length("members") / 5
+    close = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("sketch").alias("x"), size.alias("m")), "a")
+             .join(sets.select(F.col("set_id").alias("b"), F.col("sketch").alias("y"), size.alias("n")), "b")
+             .select("a", "b", "x", "y", (F.col("m") + F.col("n")).cast("long").alias("n")).mapInArrow(may_link, "a long, b long"))
+    close = materialize(close, "close-sets")
+    return (close.join(sets.select(F.col("set_id").alias("a"), F.col("members").alias("x")), "a")
             .join(sets.select(F.col("set_id").alias("b"), F.col("members").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds the sets of few texts at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -153,7 +193,7 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id_type = docs.schema[0].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             sets = list(shingle_sets(batch.column(1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
@@ -185,7 +225,7 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     boundary = choose_boundary(sizes, lists[0] / max(lists[1], 1), percent)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             sets = list(shingle_sets(batch.column(1)))
             own = [_signatures(s, frequent, percent, boundary) for s in sets]
             counts = [len(x) for x in own]

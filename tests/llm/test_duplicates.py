@@ -8,7 +8,7 @@ import pytest
 from tabsmith.llm import repeated_text
 from tabsmith.llm.components import connected_components
 from tabsmith.llm.repeated_text import remove_repeats
-from tabsmith.llm.similar_sets import _sketch, similar_classes
+from tabsmith.llm.similar_sets import _differing_bits, _long_sketch, _sketch, similar_classes
 
 SCHEMA = "doc_id long, text string, kept string, component_id string"
 
@@ -104,3 +104,31 @@ def test_sketches_never_differ_in_more_bits_than_sets_in_members():
             differing = sum(int(x).bit_count() for x in (_sketch(a) ^ _sketch(b)).view(np.uint64))
             assert differing <= len(np.setxor1d(a, b))
             assert changed not in (1, 9) or differing > 0
+
+
+def test_long_sketches_tell_long_sets_apart():
+    rng = np.random.default_rng(4)
+    pool = rng.integers(0, 2**64, 90_000, dtype=np.uint64)
+    for size, other in ((0, 3), (5, 5), (1500, 1300), (9000, 8000), (40_000, 33_000)):
+        for common in (0, other // 2, other):
+            a, b = pool[:size], np.concatenate((pool[:min(common, size)], pool[size:size + other - common]))
+            differing, apart = len(np.setxor1d(a, b)), _differing_bits(_long_sketch(a), _long_sketch(b))
+            assert apart <= differing
+            if size > 1000 and common <= other // 2:  # far from 80% alike
+                assert 180 * apart > 20 * (len(a) + len(b))
+
+
+def test_long_documents_that_share_passages_are_no_copies(spark):
+    rng = random.Random(6)
+    passages = [" ".join(f"p{k}x{j}" for j in range(70)) for k in range(6)]
+    texts = []
+    for k in range(50):  # 2,500 words each, of which two passages also stand in others
+        words = [f"d{k}w{rng.randrange(10**6)}" for _ in range(2500)]
+        for p in rng.sample(passages, 2):
+            words[rng.randrange(2500):0] = p.split()
+        texts.append(" ".join(words))
+    texts += [texts[7].replace("d7w1", "edited"), texts[7] + " end", " ".join(texts[9].split()[:2300])]
+    rows = [(k, t, "x", "x") for k, t in enumerate(texts)] + [(7, texts[7], "x", "x")]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == plain_classes(texts)
+    assert got[52][1] == 9 and got[51][1] == 7
