@@ -3,9 +3,11 @@
 Two sets that are similar enough share members among their first few in any fixed order.
 Small sets list all pairs of those first members and meet where a pair is equal; large sets
 enter one inverted list per member and are found by scanning the lists. The size at which one
-turns into the other is chosen by the cost of both on the sizes at hand. Shingles that occur
-in very many documents come last in the order, so that shared passages do not bring
-dissimilar documents together.
+turns into the other is chosen by the cost of both on the sizes at hand. The order goes from rare
+to frequent shingles, so that shared passages do not bring dissimilar documents together: a long
+document has enough shingles of its own to fill its first places. Frequencies are counted over all
+sets in a table of fixed size, where a shingle shares its counter with others; this can only make
+the order less sharp, never lose a link.
 
 Only classes are wanted, not all pairs. Equal sets are one node from the start. A first round
 compares every set with the most central one in its lists, which already joins groups of near
@@ -29,7 +31,8 @@ from tabsmith.operators.lookups import checked_broadcast
 from tabsmith.session import materialize
 
 SHINGLE_WORDS = 5
-MOST_FREQUENT = 200_000
+COUNTER_BITS = 20
+BLOCK_COUNTERS = 1 << 14
 SKETCH_WORDS = 16
 
 
@@ -105,12 +108,45 @@ def choose_boundary(sizes: dict[int, int], list_length: float, percent: int) ->
     return min(range(0, 101, 5), key=cost)
 
 
-def _signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int, boundary: int) -> np.ndarray:
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    """The place of every shingle's counter."""
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def rank_frequencies(docs: DataFrame) -> np.ndarray:
+    """The rank of each counter by how many sets hold its shingles, over all texts in the second column.
+
+    Every task adds up its own texts and sends its table in blocks, which are added up by block; the
+    result has the same few megabytes for any input.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+        for batch in _in_parts(batches):
+            sets = [_counters(s) for s in shingle_sets(batch.column(1))]
+            found += np.bincount(np.concatenate([*sets, np.zeros(0, np.int64)]), minlength=len(found))
+        blocks = [x.tobytes() for x in found.reshape(-1, BLOCK_COUNTERS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())],
+                                         names=["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                total[block] = total.get(block, 0) + np.frombuffer(counts.as_buffer(), dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
+                                         names=["block", "counts"])
+
+    schema = "block int, counts binary"
+    out = np.zeros(1 << COUNTER_BITS, dtype=np.int64).reshape(-1, BLOCK_COUNTERS)
+    for row in docs.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
+        out[row["block"]] = np.frombuffer(row["counts"], dtype=np.int64)
+    return np.unique(out, return_inverse=True)[1].ravel().astype(np.int32)
+
+
+def _signatures(shingles: np.ndarray, frequency: np.ndarray, percent: int, boundary: int) -> np.ndarray:
     """Where a set can be met: pairs of first members if it is small, single ones if it is large."""
     size = len(shingles)
-    if len(frequent):
-        last = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
-        shingles = np.concatenate((shingles[~last], shingles[last]))
+    shingles = shingles[np.argsort(frequency[_counters(shingles)], kind="stable")]
     out = []
     if size <= boundary:
         first = shingles[:first_members(size, percent, 1)]
@@ -207,19 +243,8 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("least").alias("least"),
         F.first("sketch").alias("sketch")), "set-nodes")
 
-    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Shingles found in several texts of one task, with how many."""
-        for batch in batches:
-            for piece in range(0, batch.num_rows, 2_000):
-                found = list(shingle_sets(batch.column(1).slice(piece, 2_000)))
-                shingle, count = np.unique(np.concatenate(found), return_counts=True)
-                many = count >= 6
-                yield pa.RecordBatch.from_arrays([pa.array(shingle[many].view(np.int64)), pa.array(count[many])],
-                                                 names=["shingle", "n"])
-
-    frequent = np.sort(np.array([r["shingle"] for r in docs.mapInArrow(often, "shingle long, n long").groupBy("shingle").agg(
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle").collect()],
-        dtype=np.int64).view(np.uint64))
+    owners = checked_broadcast(nodes.select("id"))
+    frequency = rank_frequencies(docs.join(owners, "id", "left_semi"))
     sizes = {r["size"]: r["count"] for r in nodes.filter("size <= 200").groupBy("size").count().collect()}
     lists = nodes.agg(F.count("*"), F.count_distinct("least")).first()
     boundary = choose_boundary(sizes, lists[0] / max(lists[1], 1), percent)
@@ -227,7 +252,7 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_parts(batches):
             sets = list(shingle_sets(batch.column(1)))
-            own = [_signatures(s, frequent, percent, boundary) for s in sets]
+            own = [_signatures(s, frequency, percent, boundary) for s in sets]
             counts = [len(x) for x in own]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)),
@@ -235,7 +260,6 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  pa.array(np.repeat(np.array([len(s) for s in sets], dtype=np.int32), counts))],
                 names=["signature", "set_id", "size"])
 
-    owners = checked_broadcast(nodes.select("id"))
     entries = docs.join(owners, "id", "left_semi").mapInArrow(enter, "signature long, set_id long, size int")
     same_list = Window.partitionBy("signature")
     group = F.floor(F.log(F.col("size").cast("double")) / np.log(100 / percent))
