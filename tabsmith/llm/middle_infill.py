@@ -4,7 +4,7 @@ A text is cut at two places between words. Marks go in front of its three parts,
 changes places with its neighbours inside the same buffer: reversing two adjacent blocks each,
 and then both together, exchanges them without a second copy of the text. The same rotation
 undone, and the marks taken out, gives back the exact text. Every text is handled on its own, so
-the work is one pass without a shuffle, and a task holds a few megabytes of text at a time.
+the work is one pass without a shuffle, and a task holds little text at a time.
 """
 
 from __future__ import annotations

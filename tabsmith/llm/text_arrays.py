@@ -1,7 +1,7 @@
 """Vectorised word, line and n-gram hashing over Arrow text columns.
 
 The operators that look at every word of a corpus run these NumPy kernels inside
-``mapInArrow`` tasks. A column is walked in slices of a few megabytes, so memory follows
+``mapInArrow`` tasks. A column is walked in slices of half a megabyte, so memory follows
 the slice (or the longest single text), never the partition.
 
 Words are maximal runs of bytes other than space and ``\\x09``-``\\x0D``. Hashes are 64-bit
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 9, 10, 11, 12, 13]] = True
