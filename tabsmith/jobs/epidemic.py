@@ -123,6 +123,17 @@ def falling_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.falling_counts(*_unfilled_feeds(spark, data_dir))
 
 
+def reporting_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days without a report, per feed and region."""
+    return plan.reporting_gaps(*_unfilled_feeds(spark, data_dir))
+
+
+def forecast_region_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases predicted for every region's coming week, and for its last known one."""
+    return plan.forecast_region_cases(
+        plan.clean_case_feed(read_table(spark, data_dir, "case_reports"), fill_missing=False))
+
+
 def default_region_case_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case series of the default region of the region list, in date order."""
     cases = _cases(spark, data_dir)

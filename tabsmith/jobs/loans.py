@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.operators.split import stratified_split
+from tabsmith.operators.split import fold_of, stratified_split
 from tabsmith.plans import loans as plan
 from tabsmith.session import fresh_path, output_path
 from tabsmith.sources.readers import read_table
@@ -56,7 +57,11 @@ def fit_loan_model(spark: SparkSession, data_dir: str, output: str | None = None
     ``LoanRiskModel.load(spark, output)`` reads the state again. Without ``output`` it goes
     to a new folder under the shared one.
     """
-    training = split_applicants(spark, data_dir)
+    return fit_training(spark, split_applicants(spark, data_dir), output)
+
+
+def fit_training(spark: SparkSession, training: LoanTraining, output: str | None = None) -> LoanTraining:
+    """Fit maps and the model on the train side of ``training``, and save them."""
     maps, rows = fit_maps(spark, training)
     feats = plan.applicant_features(training.train, maps, "training", map_rows=rows)
     model = plan.train_loan_model(feats)
@@ -117,6 +122,28 @@ def _holdout(training: LoanTraining) -> DataFrame:
     return feats.withColumn("_pred", (fitted.margin() > 0).cast("int"))
 
 
+def score_past_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default probability of every past applicant, by a model that never saw the applicant's outcome."""
+    return score_out_of_fold(spark, read_table(spark, data_dir, "applicants"))
+
+
+def score_out_of_fold(spark: SparkSession, applicants: DataFrame, folds: int = 5) -> DataFrame:
+    """Score each fold of ``applicants`` with maps and a model fitted on the other folds alone.
+
+    The fold depends on the Id only. The folds are fitted one after the other, each on Spark;
+    a fold whose model would have no applicants to learn from is an error.
+    """
+    placed = applicants.withColumn("fold", fold_of("Id", folds))
+    scored = []
+    for fold in range(folds):
+        side = F.when(F.col("fold") == fold, "test").otherwise("train")
+        training = fit_training(spark, LoanTraining(placed.withColumn("split", side)))
+        keep = ["Id", "Risk_Flag", "fold"]
+        features = plan.applicant_features(training.test, training.fitted.maps, "scoring", keep, training.fitted.map_rows)
+        scored.append(plan.score_features(features, training.fitted, keep).select(*keep, "p_default"))
+    return reduce(DataFrame.unionAll, scored)
+
+
 def loan_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     training = fit_loan_model(spark, data_dir)
     scored = _holdout(training)

@@ -58,6 +58,12 @@ def split_hash(id_col: str, seed: int) -> F.Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
 
 
+def fold_of(id_col: str, folds: int, seed: int = 42) -> F.Column:
+    """The fold of a row, from 0: the first eight hex digits of its hash as a number, modulo ``folds``."""
+    number = F.conv(F.substring(split_hash(id_col, seed), 1, 8), 16, 10).cast("bigint")
+    return (number % folds).cast("int")
+
+
 def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float = 0.2,
                      seed: int = 42, split_col: str = "split") -> DataFrame:
     """``df`` with a ``split`` column of 'train' or 'test' (all input columns kept).

@@ -422,3 +422,77 @@ def falling_counts(cases: DataFrame, testing: DataFrame, vaccination: DataFrame)
     return (daily.select("State", "Date", F.inline(F.array(*every))).where("value < earlier_max")
             .select("measure", "State", "Date", "value", "earlier_max",
                     (F.col("earlier_max") - F.col("value")).alias("shortfall")))
+
+
+def reporting_gaps(cases: DataFrame, testing: DataFrame, vaccination: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which a region sent no report, in each of the three feeds.
+
+    Days count from the region's first report to the latest day of the whole feed; a run that
+    reaches that day is ``ongoing``. A report with blank counts is a report. The window runs over
+    one row per feed, region and day, and compares neighbours only, so missing days are never listed.
+    """
+    feeds = {"cases": cases, "testing": testing, "vaccination": vaccination}
+    parts = [feed.where(F.col("State").isNotNull() & F.col("Date").isNotNull())
+             .select(F.lit(name).alias("feed"), "State", "Date") for name, feed in feeds.items()]
+    reported = parts[0].unionAll(parts[1]).unionAll(parts[2]).distinct()
+    # At most one row per feed.
+    latest = reported.groupBy("feed").agg(F.max("Date").alias("_latest"))
+    following = F.lead("Date").over(Window.partitionBy("feed", "State").orderBy("Date"))
+    runs = reported.withColumn("_next", following).join(F.broadcast(latest), "feed").select(
+        "feed", "State", F.date_add("Date", 1).alias("first_missing"),
+        F.coalesce(F.date_sub("_next", 1), "_latest").alias("last_missing"), F.col("_next").isNull().alias("ongoing"))
+    days = F.datediff("last_missing", "first_missing") + 1
+    return runs.where(days > 0).select("feed", "State", "first_missing", "last_missing",
+                                       days.cast("bigint").alias("days"), "ongoing")
+
+
+def weekly_new_cases(cases: DataFrame) -> DataFrame:
+    """New cases per region and week, counted back in whole weeks from the region's latest report.
+
+    Week 0 ends on ``last_date``. ``total`` is the largest count up to the end of the week, also when
+    the week has no report; ``new`` is null in the week of the first report. One row per region and
+    week; every window holds one region's days or weeks.
+    """
+    region = Window.partitionBy("State")
+    dated = daily_confirmed(cases.where(F.col("Confirmed").isNotNull())).withColumn("last_date", F.max("Date").over(region))
+    reported = (dated.groupBy("State", "last_date", F.floor(F.datediff("last_date", "Date") / 7).cast("int").alias("week"))
+                .agg(F.max("confirmed").alias("total")))
+    oldest_first = region.orderBy(F.col("week").desc())
+    running = reported.withColumns({
+        "total": F.max("total").over(oldest_first.rowsBetween(Window.unboundedPreceding, 0)),
+        "_next": F.lead("week", 1, -1).over(oldest_first)})
+    # A week's total also holds for the weeks after it, until the next report.
+    filled = running.select("State", "last_date", "total",
+                            F.explode(F.sequence(F.col("_next") + 1, "week")).alias("week"))
+    return filled.select("State", "last_date", "week", "total",
+                         (F.col("total") - F.lag("total").over(oldest_first)).alias("new"))
+
+
+def forecast_region_cases(cases: DataFrame, penalty: float = 0.5) -> DataFrame:
+    """Each region's new cases of the coming week, predicted from its last two weeks.
+
+    One linear model serves all regions. It is fitted by least squares, with ``penalty`` on the
+    squared weights, on every week but each region's last, whose prediction then shows how well the
+    model does. Its few sums are one aggregate row, so the fit needs no pass beyond that. Predictions
+    are never negative; they are null where a region has too few weeks, or no week could be fitted.
+    """
+    back = Window.partitionBy("State").orderBy("week")
+    weeks = weekly_new_cases(cases).withColumns({
+        "x1": F.lead("new", 1).over(back), "x2": F.lead("new", 2).over(back)})
+    n = F.count(F.lit(1))
+    moments = weeks.where((F.col("week") > 0) & F.col("x2").isNotNull()).agg(
+        (n * F.covar_pop("x1", "x1") + penalty).alias("s11"), (n * F.covar_pop("x2", "x2") + penalty).alias("s22"),
+        (n * F.covar_pop("x1", "x2")).alias("s12"), (n * F.covar_pop("x1", "new")).alias("s1y"),
+        (n * F.covar_pop("x2", "new")).alias("s2y"),
+        F.avg("x1").alias("m1"), F.avg("x2").alias("m2"), F.avg("new").alias("my"))
+    weights = moments.selectExpr(
+        "(s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS b1",
+        "(s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS b2", "m1", "m2", "my")
+
+    def predicted(last: str, before: str):
+        value = F.col("my") + F.col("b1") * (F.col(last) - F.col("m1")) + F.col("b2") * (F.col(before) - F.col("m2"))
+        return F.when(value < 0, 0.0).otherwise(value)
+
+    return attach_scalar(weeks.where("week = 0"), weights).select(
+        "State", "last_date", F.col("total").alias("confirmed"), F.col("new").alias("last_week"),
+        predicted("x1", "x2").alias("last_week_predicted"), predicted("new", "x1").alias("next_week_predicted"))

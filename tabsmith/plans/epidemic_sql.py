@@ -294,3 +294,50 @@ SELECT k.measure, k.State, k.Date, k.value, max(e.value) AS earlier_max, max(e.v
 FROM known k JOIN known e ON e.measure = k.measure AND e.State = k.State AND e.Date < k.Date
 GROUP BY k.measure, k.State, k.Date, k.value HAVING max(e.value) > k.value
 """
+
+REPORTING_GAP_AUDIT_SQL = f"""
+WITH reports AS (
+  SELECT 'cases' AS feed, {_canonical('State_UnionTerritory')} AS State, {_day_first('Date')} AS Date FROM case_reports
+  UNION SELECT 'testing', {_canonical('State')}, {_strict_dmy('Date')} FROM testing_reports
+  UNION SELECT 'vaccination', {_canonical('State')}, {_day_first('Updated_On')} FROM vaccination_reports),
+sent AS (SELECT * FROM reports WHERE State NOT IN {DROPPED} AND Date IS NOT NULL),
+expected AS (
+  SELECT feed, State, unnest(generate_series(min(Date), any_value(latest), INTERVAL 1 DAY))::DATE AS Date
+  FROM sent JOIN (SELECT feed, max(Date) AS latest FROM sent GROUP BY feed) USING (feed) GROUP BY feed, State),
+missing AS (
+  SELECT *, Date - CAST(row_number() OVER (PARTITION BY feed, State ORDER BY Date) AS INTEGER) AS run
+  FROM (SELECT * FROM expected EXCEPT SELECT * FROM sent))
+SELECT feed, State, min(Date) AS first_missing, max(Date) AS last_missing, count(*) AS days,
+       max(Date) = (SELECT max(Date) FROM sent s WHERE s.feed = missing.feed) AS ongoing
+FROM missing GROUP BY feed, State, run
+"""
+
+FORECAST_REGION_CASES_SQL = f"""
+WITH reports AS (
+  SELECT {_canonical('State_UnionTerritory')} AS State, {_day_first('Date')} AS Date, Confirmed FROM case_reports),
+known AS (SELECT * FROM reports WHERE State NOT IN {DROPPED} AND Date IS NOT NULL AND Confirmed IS NOT NULL),
+ends AS (
+  SELECT State, max(Date) AS last_date, unnest(range((max(Date) - min(Date)) // 7 + 1)) AS k FROM known GROUP BY State),
+totals AS (
+  SELECT e.State, last_date, k, max(Confirmed) AS c
+  FROM ends e JOIN known r ON r.State = e.State AND r.Date <= last_date - CAST(7 * k AS INTEGER) GROUP BY ALL),
+weeks AS (
+  SELECT a.*, a.c - b.c AS new FROM totals a LEFT JOIN totals b ON b.State = a.State AND b.k = a.k + 1),
+lagged AS (
+  SELECT w.*, p.new AS x1, q.new AS x2 FROM weeks w
+  LEFT JOIN weeks p ON p.State = w.State AND p.k = w.k + 1 LEFT JOIN weeks q ON q.State = w.State AND q.k = w.k + 2),
+sums AS (
+  SELECT count(*) * var_pop(x1) + 0.5 AS s11, count(*) * var_pop(x2) + 0.5 AS s22, count(*) * covar_pop(x1, x2) AS s12,
+         count(*) * covar_pop(x1, new) AS s1y, count(*) * covar_pop(x2, new) AS s2y,
+         avg(x1) AS m1, avg(x2) AS m2, avg(new) AS my
+  FROM lagged WHERE k > 0 AND x2 IS NOT NULL),
+slopes AS (
+  SELECT *, (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS b1,
+         (s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS b2 FROM sums),
+model AS (SELECT b1, b2, my - b1 * m1 - b2 * m2 AS a FROM slopes),
+predicted AS (SELECT *, a + b1 * x1 + b2 * x2 AS last_week_p, a + b1 * new + b2 * x1 AS next_week_p FROM lagged, model)
+SELECT State, last_date, c AS confirmed, new AS last_week,
+       CASE WHEN last_week_p < 0 THEN 0 ELSE last_week_p END AS last_week_predicted,
+       CASE WHEN next_week_p < 0 THEN 0 ELSE next_week_p END AS next_week_predicted
+FROM predicted WHERE k = 0
+"""

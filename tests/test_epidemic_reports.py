@@ -2,6 +2,7 @@
 
 import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ CASES = [
     (jobs.default_region_case_series, sql.DEFAULT_REGION_CASE_SERIES_SQL),
     (jobs.region_daily_panel, sql.REGION_DAILY_PANEL_SQL),
     (jobs.falling_count_audit, sql.FALLING_COUNT_AUDIT_SQL),
+    (jobs.reporting_gap_audit, sql.REPORTING_GAP_AUDIT_SQL),
+    (jobs.forecast_region_cases, sql.FORECAST_REGION_CASES_SQL),
 ]
 
 
@@ -98,3 +101,39 @@ def test_days_are_dealt_over_tasks_and_a_heavy_one_is_split(spark):
     assert all(r.n > 3 if r.Date is None else r.n == 1 for r in tasks)
     assert placed.select("task").distinct().count() > 3
     assert placed.drop("task").exceptAll(feed).isEmpty()
+
+
+def test_gaps_of_a_few_reports(spark):
+    day = lambda d: datetime.date(2021, 1, d)
+    for times in (1, 3):
+        gaps = plan.reporting_gaps(*made_up_feeds(spark, MADE_UP_CASES[::-1] * times, TESTS * times)).collect()
+        assert {tuple(r) for r in gaps} == {
+            ("cases", "A", day(2), day(2), 1, False), ("cases", "B", day(3), day(7), 5, True),
+            ("testing", "A", day(3), day(7), 5, False), ("testing", "C", day(2), day(8), 7, True)}
+        assert len(gaps) == 4
+
+
+def weekly_reports(totals, last_day=datetime.date(2021, 6, 30)):
+    """Reports made up for the test: running totals per region, a week apart; None is a week without one."""
+    return [(last_day - datetime.timedelta(weeks=len(row) - 1 - i), state, None, None, total)
+            for state, row in totals.items() for i, total in enumerate(row) if total is not None]
+
+
+def test_forecast_equals_a_direct_fit_and_ignores_the_last_week(spark):
+    schema = "Date date, State string, Cured long, Deaths long, Confirmed long"
+    totals = {"A": [0, 10, 30, 35, 80, 100, 190], "B": [5, 9, None, 20, 60, 50, 61], "C": [7, 9], "D": [3]}
+    new = [[10, 20, 5, 45, 20], [4, 0, 11, 40, 0]]  # of A and B, without the last week
+    x = np.array([(1, row[i - 1], row[i - 2]) for row in new for i in range(2, 5)], dtype=float)
+    y = np.array([row[i] for row in new for i in range(2, 5)], dtype=float)
+    a, b1, b2 = np.linalg.solve(x.T @ x + np.diag([0, 0.5, 0.5]), x.T @ y)
+    first = {r.State: r for r in plan.forecast_region_cases(spark.createDataFrame(weekly_reports(totals), schema)).collect()}
+    assert [first[s].last_week for s in "ABCD"] == [90, 1, 2, None]
+    assert first["A"].next_week_predicted == pytest.approx(max(0, a + b1 * 90 + b2 * 20))
+    assert first["A"].last_week_predicted == pytest.approx(max(0, a + b1 * 20 + b2 * 45))
+    assert first["C"].next_week_predicted is None and first["D"].confirmed == 3
+    totals["A"][-1] = 5000
+    changed = plan.forecast_region_cases(spark.createDataFrame(weekly_reports(totals)[::-1] * 2, schema)).collect()
+    assert len(changed) == 4
+    for r in changed:
+        assert r.last_week_predicted == pytest.approx(first[r.State].last_week_predicted)
+    assert plan.forecast_region_cases(spark.createDataFrame([], schema)).isEmpty()

@@ -8,6 +8,7 @@ from tabsmith.jobs import loans as loan_jobs
 from tabsmith.jobs import passengers as passenger_jobs
 from tabsmith.operators.logistic import LogisticModel, fit_logistic, predict, sigmoid
 from tabsmith.plans import loans, passengers
+from tabsmith.sources.readers import read_table
 
 
 def newton_optimum(x, y, C=1.0, penalize_intercept=False):
@@ -134,3 +135,16 @@ def test_confusion_counts_agree_with_accuracy(spark, small_dir):
             + conf.false_negatives) == conf.n_test
     assert conf.true_positives + conf.false_positives == acc.positives_predicted
     assert (conf.true_positives + conf.true_negatives) / conf.n_test == pytest.approx(acc.accuracy)
+
+
+def test_outcomes_of_a_fold_never_change_its_own_scores(spark, small_dir):
+    applicants = read_table(spark, small_dir, "applicants")
+    first = {r.Id: r for r in loan_jobs.score_out_of_fold(spark, applicants, folds=2).collect()}
+    fold = (F.conv(F.substring(F.md5(F.concat(F.lit("42:"), "Id")), 1, 8), 16, 10).cast("bigint") % 2)
+    swapped = applicants.withColumn("Risk_Flag", F.when(fold == 1, 1 - F.col("Risk_Flag")).otherwise(F.col("Risk_Flag")))
+    second = {r.Id: r for r in loan_jobs.score_out_of_fold(spark, swapped, folds=2).collect()}
+    assert len(first) == len(second) == applicants.count()
+    changed = {0: 0, 1: 0}
+    for key, row in first.items():
+        changed[row.fold] += abs(row.p_default - second[key].p_default) > 1e-6
+    assert changed[1] == 0 and changed[0] > 0
