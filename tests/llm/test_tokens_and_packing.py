@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.llm.packing import pack_documents, pack_pieces, plan_packing
 from tabsmith.llm.token_counts import count_in_chunks, count_tokens
-from tabsmith.llm.tokenizing import Tokenizer
+from tabsmith.llm.tokenizing import Tokenizer, WordEncoder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = f"{TOKENIZERS}/word_bpe_49k.json"
@@ -36,6 +36,19 @@ def test_counts_per_row(spark, name):
     assert count_tokens(docs.limit(0), WORDS).count() == 0
 
 
+ENCODERS = [WordEncoder(f"{TOKENIZERS}/{name}") for name in ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model")]
+PARTS = ["Word", "THE", "é", "É", "e\u0301", "\u0301", "ΑΣ", "İ", "ß", "'", "'s", "'LL", "_", "!!", ".", "<|endoftext|>", "12", "²",
+         " ", "\n", "\t", "\x1c", "\u00a0", "中文", "😀"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), max_size=4))
+def test_encoded_words_equal_whole_texts(texts):
+    for encoder in ENCODERS:
+        want = [np.array(ids, dtype="<u4").tobytes() for ids in encoder.tokenizer.encode_many(texts)] if texts else []
+        assert encoder.encode(texts) == want == encoder.encode(texts)
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(1, 30), max_size=80))
 def test_plan_places_every_piece(lengths):
