@@ -9,16 +9,19 @@ One suffix array over a whole corpus would need one task for everything. Instead
 of ``length`` bytes is represented by its anchor, the smallest hash among the short substrings
 inside it. Equal strings have equal anchors, so it is enough to sort the surroundings of equal
 anchors together: anchors found once drop out, equal surroundings are sorted once and carry
-their number, and the rest is dealt out to many small suffix arrays.
+their number, and the rest is dealt out to many small suffix arrays. Where an anchor has too many
+different surroundings for one array, its strings are parted by where the anchor stands in them and
+by the bytes they then have in common, again and again until every array is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.llm.text_arrays import RangeHash, mix, text_slices
@@ -26,8 +29,9 @@ from tabsmith.operators.lookups import checked_broadcast
 from tabsmith.session import materialize
 
 ANCHOR_BYTES = 40
-CROWD = 4_000  # different surroundings of one anchor that still go into one suffix array
-SORT_BYTES = 1 << 20
+SORTED_TOGETHER = 1_000  # surroundings in one suffix array; larger groups are parted first
+SORT_BYTES = 1 << 18
+_ROWS_AT_ONCE = 2_000
 _BLOCK = 1 << 22
 
 
@@ -68,17 +72,20 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(starts) - 1)] if len(starts) else reach
 
 
-def suffix_classes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """``starts`` in suffix order and the class of each; equal strings of ``length`` bytes share a class.
+def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``starts`` in suffix order, and how many bytes each has in common with the one before it.
 
-    The order is found by prefix doubling; every start must have ``length`` bytes before the end.
+    The order is found by prefix doubling up to ``length``, and so are the common bytes: ``length`` means
+    that many or more, a smaller number is the last width at which the two were still equal.
+    Every start must have ``length`` bytes before the end.
     """
     padded = np.concatenate((data, np.zeros(8, dtype=np.uint8)))
     key = np.zeros(len(data), dtype=np.uint64)
     for k in range(8):
         key = key << np.uint64(8) | padded[k:k + len(data)].astype(np.uint64)
     # The rank of a class is its place in the order, so classes can be split one by one.
-    rank, open_, width = np.zeros(len(data) + length, dtype=np.int64), np.arange(len(data)), 8
+    rank, open_, equal, width = np.zeros(len(data) + length, dtype=np.int64), np.arange(len(data)), 0, 8
+    common = np.full(len(data), length, dtype=np.int32)
     while True:
         order = np.argsort(key)
         key, open_ = key[order], open_[order]
@@ -88,33 +95,92 @@ def suffix_classes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[n
         old_begin = np.flatnonzero(np.concatenate(([True], old[1:] != old[:-1])))
         shift = np.repeat(new, sizes) - np.repeat(old_begin, np.diff(np.append(old_begin, len(old))))
         rank[open_] = old + shift
+        begin = rank[open_[new]]
+        common[begin] = np.minimum(common[begin], equal)
         open_ = open_[np.repeat(sizes > 1, sizes)]  # a string found once stays where it is
         if width == length or not len(open_):
             break
         step = min(width, length - width)
         key = rank[open_].astype(np.uint64) << np.uint64(32) | rank[open_ + step].astype(np.uint64)
-        width += step
-    classes = rank[starts]
-    order = np.argsort(classes, kind="stable")
-    return order, classes[order]
+        equal, width = width, width + step
+    places = rank[starts]
+    order = np.argsort(places, kind="stable")
+    places = places[order]
+    shared = np.full(len(starts), length, dtype=np.int32)
+    shared[:1] = 0
+    new = np.flatnonzero(places[1:] != places[:-1]) + 1
+    if len(new):  # positions between two starts count as well
+        shared[new] = np.minimum.reduceat(common[:places[-1] + 1], places[new - 1] + 1)
+    return order, shared
+
+
+def _reach_of_previous_smaller(place: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Bytes that every entry has in common with the nearest entry before it that has a smaller place."""
+    before, reach = np.arange(len(place)) - 1, shared.copy()
+    open_ = np.flatnonzero(place[before] >= place)
+    open_ = open_[before[open_] >= 0]
+    while len(open_):  # whatever an entry has skipped is skipped by those that look past it
+        over = before[open_]
+        reach[open_] = np.minimum(reach[open_], reach[over])
+        before[open_] = before[over]
+        open_ = open_[before[open_] >= 0]
+        open_ = open_[place[before[open_]] >= place[open_]]
+    return reach
+
+
+def longest_previous_factors(place: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """How many bytes from each entry on also occur at a smaller place; entries come in suffix order.
+
+    The longest earlier match is the previous or the next entry with a smaller place. ``shared`` holds
+    the bytes in common with the entry before, 0 for the first.
+    """
+    back = np.concatenate((shared[:1], shared[:0:-1]))
+    return np.maximum(_reach_of_previous_smaller(place, shared), _reach_of_previous_smaller(place[::-1], back)[::-1])
 
 
-def repeated_starts(place: np.ndarray, classes: np.ndarray, keep_first: bool) -> np.ndarray:
-    """Flags of the entries, given in suffix order, whose string also begins at another place.
+def part_surroundings(batch: pa.RecordBatch, length: int, shift: int) -> pa.RecordBatch:
+    """Surroundings of anchors (``id``, ``at``, ``start``, ``part``), cut by where the anchor stands in a string.
 
-    With ``keep_first`` only a smaller place counts: entries without a previous smaller position
-    in their class have no previous factor of full length.
+    Strings whose anchor stands at one of ``2 ** shift`` neighbouring offsets stay together. All of
+    them hold the same bytes around the anchor, and these bytes are the new ``anchor``.
+    """
+    texts = [x.as_buffer() for x in batch["part"]]
+    sizes = np.array([len(x) for x in texts])
+    ranges = RangeHash(np.frombuffer(b"".join(texts), dtype=np.uint8))
+    at, start = batch["at"].to_numpy(), batch["start"].to_numpy()
+    least, most = at - start - (sizes - length), at - start
+    cells = (most >> shift) - (least >> shift) + 1
+    row = np.repeat(np.arange(len(sizes)), cells)
+    cell = (least >> shift)[row] + np.arange(len(row)) - np.repeat(np.cumsum(cells) - cells, cells)
+    low, high = cell << shift, np.minimum((cell + 1 << shift) - 1, length - ANCHOR_BYTES)
+    shortest, longest = np.maximum(low, least[row]), np.minimum(high, most[row])
+    zero = (np.cumsum(sizes) - sizes - start)[row]  # where the text of a row would begin in the joined bytes
+    at = at[row]
+    begin, end = at - longest, at - shortest + length
+    anchor = mix(ranges(zero + at - low, zero + at - high + length) ^ mix((low << 20 | high).astype(np.uint64)))
+    around = mix(ranges(zero + begin, zero + end) ^ mix((shortest << 20 | longest).astype(np.uint64)))
+    parts = [texts[r].slice(a, b).to_pybytes() for r, a, b in zip(row, begin - start[row], end - begin, strict=True)]
+    return pa.RecordBatch.from_arrays(
+        [batch["id"].take(pa.array(row)), pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64)), pa.array(at),
+         pa.array(begin), pa.array(end), pa.array(np.ones(len(row), dtype=np.int64)), pa.array(parts, pa.binary())],
+        names=["id", "anchor", "around", "at", "start", "end", "copies", "part"])
+
+
+def compare_surroundings(places: DataFrame, keep_first: bool) -> DataFrame:
+    """``places`` that matter, with ``whole`` (all its strings are repeats), ``sorted`` and ``crowded``.
+
+    Of equal surroundings one is to be sorted among the others of its anchor, unless there are none.
     """
-    order = np.lexsort((place, classes))
-    kind, where = classes[order], place[order]
-    first = np.ones(len(kind), dtype=bool)
-    first[1:] = kind[1:] != kind[:-1]
-    group = np.cumsum(first) - 1
-    begin = np.flatnonzero(first)
-    least, most = where[begin], where[np.append(begin[1:], len(kind)) - 1] if len(kind) else where
-    flags = np.zeros(len(kind), dtype=bool)
-    flags[order] = where > least[group] if keep_first else (least != most)[group]
-    return flags
+    # Grouped before they are joined, so that a string found everywhere does not fill one task.
+    surroundings = places.groupBy("anchor", "around").agg(
+        F.sum("copies").alias("total"), F.min(F.when(F.col("copies") > 0, F.struct("id", "at"))).alias("first"))
+    crowds = surroundings.groupBy("anchor").agg(F.count("*").alias("crowd"))
+    repeats = surroundings.join(crowds, "anchor").filter("total > 1 or crowd > 1")
+    is_first = (F.col("copies") > 0) & (F.struct("id", "at") == F.col("first"))
+    whole = ~is_first if keep_first else (F.col("total") > 1) | (F.col("copies") == 0)
+    return (places.join(repeats, ["anchor", "around"])
+            .withColumns({"whole": whole, "sorted": is_first & (F.col("crowd") > 1), "crowded": F.col("crowd") > SORTED_TOGETHER})
+            .filter("whole or sorted").drop("around", "copies", "total", "first", "crowd"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:
@@ -151,21 +217,10 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = False)
     found = docs.mapInArrow(lambda b: anchors(b, False), f"id {id_field}, anchor long, around long, at long, "
                                                          "start long, end long, copies long")
     places = materialize(found.join(checked_broadcast(common, limit=500_000), "anchor"), "anchor-occurrences")
-    # Grouped before they are joined, so that a string found everywhere does not fill one task.
-    surroundings = places.groupBy("anchor", "around").agg(
-        F.sum("copies").alias("total"), F.min(F.when(F.col("copies") > 0, F.struct("id", "at"))).alias("first"))
-    crowds = surroundings.groupBy("anchor").agg(F.count("*").alias("crowd"))
-    repeats = surroundings.join(crowds, "anchor").filter("total > 1 or crowd > 1")
-    placed = (places.join(repeats, ["anchor", "around"])
-              .withColumn("is_first", (F.col("copies") > 0) & (F.struct("id", "at") == F.col("first")))
-              .withColumn("mixed", F.col("crowd") > 1))
-    whole = ~F.col("is_first") if keep_first else (F.col("total") > 1) | (F.col("copies") == 0)
-    placed = materialize(placed.withColumn("whole", whole).filter("whole or (is_first and mixed)").select(
-        "id", "anchor", "at", "start", "end", "whole", (F.col("is_first") & F.col("mixed")).alias("sorted"),
-        (F.col("crowd") > CROWD).alias("crowded")), "anchor-places")
+    placed = materialize(compare_surroundings(places, keep_first), "anchor-places")
 
     asked = materialize(placed.filter("sorted").groupBy("id").agg(
-        F.collect_list(F.struct("anchor", "start", "end", "crowded")).alias("places")), "anchor-texts")
+        F.collect_list(F.struct("anchor", "at", "start", "end", "crowded")).alias("places")), "anchor-texts")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,13 +230,30 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = False)
             start, end = fields.field("start").to_numpy(), fields.field("end").to_numpy()
             texts = [x.as_buffer() for x in batch.column(1).cast(pa.large_binary())]
             parts = [texts[r].slice(a, b - a).to_pybytes() for r, a, b in zip(row, start, end, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), fields.field("anchor"), pa.array(start),
-                                              fields.field("crowded"), pa.array(parts, pa.binary())],
-                                             names=["id", "anchor", "start", "crowded", "part"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), *(fields.field(k) for k in ("anchor", "at", "start", "crowded")),
+                 pa.array(parts, pa.binary())], names=["id", "anchor", "at", "start", "crowded", "part"])
 
     parts = docs.join(checked_broadcast(asked, limit=500_000), "id").select("id", "text", "places").mapInArrow(
-        cut_out, f"id {id_field}, anchor long, start long, crowded boolean, part binary")
+        cut_out, f"id {id_field}, anchor long, at long, start long, crowded boolean, part binary")
     parts = materialize(parts, "anchor-surroundings")
+
+    def part_batches(batches: Iterator[pa.RecordBatch], shift: int) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                yield part_surroundings(batch.slice(first, _ROWS_AT_ONCE), length, shift)
+
+    whole, small = placed.filter("whole").select("id", "start", "end"), parts.filter("not crowded")
+    shift = (length - ANCHOR_BYTES).bit_length()
+    while shift and not (crowded := parts.filter("crowded")).isEmpty():
+        shift = max(shift - 2, 0)  # at 0 all surroundings of an anchor are one string, so none are left to sort
+        cells = materialize(crowded.select("id", "at", "start", "part").mapInArrow(
+            partial(part_batches, shift=shift), f"id {id_field}, anchor long, around long, at long, start long, end long, "
+                                                "copies long, part binary"), "parted-surroundings")
+        parts = materialize(compare_surroundings(cells, keep_first).withColumn("part", F.when(F.col("sorted"), F.col("part"))), "parted-places")
+        whole = whole.unionAll(parts.filter("whole").select("id", "start", "end"))
+        parts = parts.filter("sorted").select("id", "anchor", "at", "start", "crowded", "part")
+        small = small.unionAll(parts.filter("not crowded"))
     span = f"id {id_field}, start long, end long"
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,12 +269,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = False)
             counts = np.maximum(sizes - length + 1, 0)
             row = np.repeat(np.arange(len(sizes)), counts)
             shift = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            order, classes = suffix_classes(data, (np.cumsum(sizes) - sizes)[row] + shift, length)
+            order, shared = suffix_order(data, (np.cumsum(sizes) - sizes)[row] + shift, length)
             text = ids.dictionary_encode()
             by_id = np.argsort(np.argsort(text.dictionary.to_numpy(zero_copy_only=False), kind="stable"))
             place = by_id[text.indices.to_numpy()][row].astype(np.int64) << 40 | begin[row] + shift
             flags = np.zeros(len(row), dtype=bool)
-            flags[order] = repeated_starts(place[order], classes, keep_first)
+            matched = longest_previous_factors(place[order], shared) if keep_first else np.maximum(shared, np.append(shared[1:], 0))
+            flags[order] = matched == length
             edge = np.diff(np.concatenate(([0], flags, [0])).astype(np.int8))
             edge_row = np.diff(np.concatenate(([-1], row, [-1]))) != 0  # runs end with their part
             on = np.concatenate((flags, [False]))
@@ -230,26 +303,9 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = False)
         if waiting:
             yield flush(pa.Table.from_batches(waiting))
 
-    by_anchor = parts.filter("not crowded").select("id", "anchor", "start", "part")
-    in_order = by_anchor.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_suffixes, span)
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                hashes = RangeHash(np.frombuffer(batch.column(2)[row].as_buffer(), dtype=np.uint8)).windows(length)
-                rows = pa.array(np.full(len(hashes), row))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), pa.array(batch.column(1)[row].as_py() + np.arange(len(hashes))),
-                     pa.array(hashes.view(np.int64))], names=["id", "start", "string"])
-
-    # An anchor with very many different surroundings would overfill a task: its strings are compared one by one.
-    here, same = F.struct("id", "start"), Window.partitionBy("string")
-    one_by_one = (parts.filter("crowded").select("id", "start", "part")
-                  .mapInArrow(strings, f"id {id_field}, start long, string long")
-                  .withColumn("least", F.min(here).over(same)).withColumn("most", F.max(here).over(same))
-                  .filter(here > F.col("least") if keep_first else F.col("least") != F.col("most"))
-                  .select("id", "start", (F.col("start") + length).alias("end")))
-    return placed.filter("whole").select("id", "start", "end").unionAll(in_order).unionAll(one_by_one)
+    in_order = (small.select("id", "anchor", "start", "part").repartition("anchor").sortWithinPartitions("anchor")
+                .mapInArrow(sort_suffixes, span))
+    return whole.unionAll(in_order)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = False, id_col: str = "doc_id",

@@ -1,3 +1,4 @@
+import os
 import random
 import re
 from collections import Counter
@@ -7,7 +8,7 @@ import pytest
 
 from tabsmith.llm import repeated_text
 from tabsmith.llm.components import connected_components
-from tabsmith.llm.repeated_text import remove_repeats
+from tabsmith.llm.repeated_text import longest_previous_factors, remove_repeats, suffix_order
 from tabsmith.llm.similar_sets import _differing_bits, _long_sketch, _sketch, similar_classes
 
 SCHEMA = "doc_id long, text string, kept string, component_id string"
@@ -31,9 +32,9 @@ def made_up_texts(seed, n=60):
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
-@pytest.mark.parametrize("crowd", [4000, 2])
-def test_repeats_like_a_plain_search(spark, monkeypatch, keep_first, crowd):
-    monkeypatch.setattr(repeated_text, "CROWD", crowd)
+@pytest.mark.parametrize("together", [1000, 2])
+def test_repeats_like_a_plain_search(spark, monkeypatch, keep_first, together):
+    monkeypatch.setattr(repeated_text, "SORTED_TOGETHER", together)
     texts, length = made_up_texts(5), 60
     rows = [(k, t, "x", "x") for k, t in enumerate(texts)] + [(900, None, "x", None), (None, texts[0], None, "x")]
     got = {r["doc_id"]: bytes(r["kept"]) for r in
@@ -53,6 +54,18 @@ def test_repeats_like_a_plain_search(spark, monkeypatch, keep_first, crowd):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_previous_factors_like_a_plain_search():
+    rng = random.Random(4)
+    data = "".join(rng.choice(["ab", "a", "abcab" * 4, "c"]) for _ in range(120)).encode()
+    length, starts = 20, np.arange(0, len(data) - 20)
+    order, shared = suffix_order(np.frombuffer(data, dtype=np.uint8), starts, length)
+    assert [data[i:i + length] for i in order] == sorted(data[i:i + length] for i in starts)
+    steps = np.array([0, 8, 16, length])  # lengths are known to the last doubling
+    for i, factor in zip(order, longest_previous_factors(order, shared), strict=True):
+        longest = max((len(os.path.commonprefix([data[i:i + length], data[j:j + length]])) for j in range(i)), default=0)
+        assert factor == steps[steps <= longest][-1]
+
+
 def plain_classes(texts, percent=80):
     sets, parent = [], list(range(len(texts)))
     for t in texts:
