@@ -59,7 +59,10 @@ def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 @_in_small_batches
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds too; those with nothing left go."""
+    """Documents without passages that an earlier one holds too; those with nothing left go.
+
+    A null text becomes an empty one.
+    """
     kept = remove_repeats(docs, length=200, keep_first=True, other_cols=("lang", "source"))
     text = F.col("kept").cast("string")
     # A run may begin or end inside a character, whose other bytes go with it.
