@@ -1,15 +1,18 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabsmith.llm import repeated_text
 from tabsmith.llm.components import connected_components
-from tabsmith.llm.repeated_text import longest_previous_factors, remove_repeats, suffix_order
+from tabsmith.llm.repeated_text import find_anchors, longest_previous_factors, remove_repeats, suffix_order
 from tabsmith.llm.similar_sets import _differing_bits, _long_sketch, _sketch, similar_classes
+from tabsmith.llm.text_arrays import RangeHash, text_slices
 
 SCHEMA = "doc_id long, text string, kept string, component_id string"
 
@@ -145,3 +148,15 @@ def test_long_documents_that_share_passages_are_no_copies(spark):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == plain_classes(texts)
     assert got[52][1] == 9 and got[51][1] == 7
+
+
+def test_hashing_a_batch_holds_little_at_a_time():
+    texts = pa.array(["ab cd" * 200] * 4000)  # 4 MB
+    tracemalloc.start()
+    try:
+        for piece in text_slices(texts):
+            find_anchors(RangeHash(piece.data).windows(40), piece.bounds, 200)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 48 << 20
