@@ -29,6 +29,10 @@ NUMBER_SHAPES = {
     T.DoubleType(): r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z",
 }
 
+# A line of whole cells, quoted or without quotes. Blank lines are left out, as readers differ on them.
+_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+WHOLE_LINE = rf"\A(?!\s+\z){_CELL}(?:,{_CELL})*+\z"
+
 
 class SchemaMismatch(TypeError):
     """Raised when an input does not carry the declared column types."""
@@ -103,9 +107,14 @@ def read_csv_nulls(spark: SparkSession, path: str, schema: T.StructType,
     ``State_UnionTerritory``). A declared column without a heading fails the read, and so does a
     cell that does not fit its column. All other text arrives unchanged. Spark's ``nullValue``
     option takes a single token, so every column is read as text and typed here.
+
+    The lines are looked through first. If each is a record, many tasks share a file; if a cell holds
+    a line break or a line ends in a quote and CR LF, each file is one task.
     """
+    # The first line of a longer record has an open quote, so without such lines there is no such record.
+    broken = spark.read.option("lineSep", "\n").text(path).where(~F.col("value").rlike(WHOLE_LINE))
     # Left to find the line ending itself, the parser rewrites line breaks inside cells.
-    reader = _csv_reader(spark).option("lineSep", "\n")
+    reader = _csv_reader(spark).option("lineSep", "\n").option("multiLine", not broken.isEmpty())
     found = reader.csv(path).columns
     headings = [_plain(h) for h in found]
     for field in schema.fields:

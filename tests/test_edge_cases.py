@@ -173,3 +173,20 @@ def test_request_table_blank_fields_are_null(spark):
            "Married_Single": "single", "CITY": "X", "STATE": "Y"}
     df = request_table(spark, [row], LOAN_REQUESTS)
     assert df.first()["Profession"] is None
+
+
+def test_many_tasks_share_a_csv_file_unless_cells_hold_line_breaks(spark, tmp_path):
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("x", T.StringType())])
+    values = ['a "b", c', "d,", " e ", "é", 'f"']  # made up
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, extra, shared in (("plain", "g", True), ("broken", 'g\n"h",\n', False)):
+            want = [(i, values[i % 5]) for i in range(5000)] + [(5000, extra)]
+            cells = [f'"{i}","{x.replace(chr(34), chr(34) * 2)}"' for i, x in want]
+            (tmp_path / name).write_text("\n".join(["n,x", *cells]) + "\n", encoding="utf-8")
+            table = read_csv_nulls(spark, str(tmp_path / name), schema)
+            assert sorted(map(tuple, table.collect())) == want
+            assert (table.rdd.getNumPartitions() > 1) == shared
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
