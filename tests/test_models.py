@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.jobs import loans as loan_jobs
 from tabsmith.jobs import passengers as passenger_jobs
+from tabsmith.operators import logistic
 from tabsmith.operators.logistic import LogisticModel, fit_logistic, predict, sigmoid
 from tabsmith.plans import loans, passengers
 from tabsmith.sources.readers import read_table
@@ -148,3 +149,13 @@ def test_outcomes_of_a_fold_never_change_its_own_scores(spark, small_dir):
     for key, row in first.items():
         changed[row.fold] += abs(row.p_default - second[key].p_default) > 1e-6
     assert changed[1] == 0 and changed[0] > 0
+
+
+def test_rows_may_fill_any_number_of_blocks(spark, monkeypatch):
+    rows = [(float(i), float((i * 7) % 11), float(i % 3 == 0)) for i in range(50)]
+    df = spark.createDataFrame(rows, "a double, b double, y double").coalesce(1)
+    whole = fit_logistic(df, ["a", "b"], "y")
+    monkeypatch.setattr(logistic, "BLOCK_ROWS", 7)
+    parts = fit_logistic(df, ["a", "b"], "y")
+    assert parts.coefficients == pytest.approx(whole.coefficients, rel=1e-9)
+    assert parts.means == pytest.approx((24.5, sum(r[1] for r in rows) / 50))
