@@ -12,12 +12,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabsmith.sources.records import csv_records
 from tabsmith.sources.schemas import SCHEMAS
 
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+
 # Cells that mean "no value" in a source file; the daily report files also write a dash.
 EMPTY_CELL = ("",)
 REPORT_NULLS = ("", "-")
@@ -73,17 +76,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     is one task, and a large input should come as many files. With no schema, types are inferred
     (one extra pass over the data); with one, it is applied as declared. Load errors propagate.
     """
-    reader = _csv_reader(spark)
+    reader = spark.read.options(**CSV_OPTIONS)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
 
 
-def _csv_reader(spark: SparkSession) -> DataFrameReader:
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-            .option("mode", "FAILFAST"))
-
-
 def typed_cell(column: Column, dtype: T.DataType, name: str,
                tokens: Iterable[str] = EMPTY_CELL) -> Column:
     """A text cell as a value of ``dtype``: null for one of ``tokens``, which match the whole cell.
@@ -108,19 +106,26 @@ def read_csv_nulls(spark: SparkSession, path: str, schema: T.StructType,
     cell that does not fit its column. All other text arrives unchanged. Spark's ``nullValue``
     option takes a single token, so every column is read as text and typed here.
 
-    The lines are looked through first. If each is a record, many tasks share a file; if a cell holds
-    a line break or a line ends in a quote and CR LF, each file is one task.
+    Many tasks share a file. The lines are looked through first: if each is a record, the files are read
+    as they are; if a cell holds a line break or a line ends in a quote and CR LF, lines are joined to
+    records first, which needs the shared folder.
     """
     # The first line of a longer record has an open quote, so without such lines there is no such record.
-    broken = spark.read.option("lineSep", "\n").text(path).where(~F.col("value").rlike(WHOLE_LINE))
+    lines = spark.read.option("lineSep", "\n").text(path)
+    broken = not lines.where(~F.col("value").rlike(WHOLE_LINE)).isEmpty()
     # Left to find the line ending itself, the parser rewrites line breaks inside cells.
-    reader = _csv_reader(spark).option("lineSep", "\n").option("multiLine", not broken.isEmpty())
-    found = reader.csv(path).columns
+    options = {**CSV_OPTIONS, "lineSep": "\n", "multiLine": str(broken)}
+    found = spark.read.options(**options).csv(path).columns
     headings = [_plain(h) for h in found]
     for field in schema.fields:
         if _plain(field.name) not in headings:
             raise SchemaMismatch(f"{path}: column {field.name!r} is missing")
-    raw = reader.schema(T.StructType([T.StructField(h, T.StringType()) for h in headings])).csv(path)
+    cells = T.StructType([T.StructField(h, T.StringType()) for h in headings])
+    if broken:
+        parsed = F.from_csv("record", cells.toDDL(), options)
+        raw = csv_records(spark, path).select(parsed.alias("cells")).select("cells.*")
+    else:
+        raw = spark.read.options(**options).schema(cells).csv(path)
     if found[-1].endswith("\r"):  # lines end in CR LF, and the last cell of each took the CR
         raw = raw.withColumn(headings[-1], F.regexp_replace(headings[-1], r"\r\z", ""))
     return raw.select(*[typed_cell(F.col(_plain(f.name)), f.dataType, f.name, tokens).alias(f.name)

@@ -1,6 +1,7 @@
 """Hand-built rows with the awkward values each operator must handle."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,7 +182,7 @@ def test_many_tasks_share_a_csv_file_unless_cells_hold_line_breaks(spark, tmp_pa
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
-        for name, extra, shared in (("plain", "g", True), ("broken", 'g\n"h",\n', False)):
+        for name, extra, shared in (("plain", "g", True), ("broken", 'g\n"h",\n', True)):
             want = [(i, values[i % 5]) for i in range(5000)] + [(5000, extra)]
             cells = [f'"{i}","{x.replace(chr(34), chr(34) * 2)}"' for i, x in want]
             (tmp_path / name).write_text("\n".join(["n,x", *cells]) + "\n", encoding="utf-8")
@@ -190,3 +191,25 @@ def test_many_tasks_share_a_csv_file_unless_cells_hold_line_breaks(spark, tmp_pa
             assert (table.rdd.getNumPartitions() > 1) == shared
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+@pytest.mark.parametrize("block", ["700", "9000"])
+def test_records_with_line_breaks_are_found_from_any_part_of_a_file(spark, tmp_path, block):
+    # Cells made up for the test, some with stray quotes: one task reads them as many do.
+    cells = ['"a\nb"', "plain", '"x,""y""\n1,""z"""', '"\n\n"', '5" pipe', '"open "a" b"', '""', '"\n,\n""\n"', '"r\r\ns"', "",
+             '"' + "long\n" * 200 + '"', "it's", '"\n""""\n"', '"q"  ', '"""\n"', '","', '"\n"']
+    pick = random.Random(5)
+    for name, ending in (("a", "\n"), ("b", "\r\n"), ("c", "\n\n")):
+        rows = [f'{i},{pick.choice(cells)},{pick.choice(cells)},"z"' for i in range(150)]
+        (tmp_path / name).write_bytes((ending.join(['n,"x\n1",y,"z"', *rows]) + ending).encode())
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("n", "x_1", "y", "z")])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    want = (spark.read.option("lineSep", "\n").options(header=True, escape='"', multiLine=True, mode="FAILFAST")
+            .schema(schema).csv(str(tmp_path)).collect())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        got = read_csv_nulls(spark, str(tmp_path), schema).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(want) == 450
+    assert sorted(map(str, got)) == sorted(map(str, want))
